@@ -1,2 +1,2 @@
--- include: facts_clean scored_rows station_counts segment_shares station_sales profile_rows
+-- include: facts_clean scored_rows station_counts segment_shares sales_cte profile_rows
 SELECT * FROM profile

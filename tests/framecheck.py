@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
     try:
         if pd.isna(v):
             return None
