@@ -459,3 +459,22 @@ def segment_drift_between_model_months(spark: SparkSession, data_dir: str) -> Da
 def workspace(spark: SparkSession) -> str:
     """The shared folder jobs write under."""
     return checkpoint_root(spark)
+
+
+# --- the card-approval feed ---------------------------------------------------
+
+
+def validate_fuel_txn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check counts of the feed; rows with no amount, no litres or an orphan cancellation are quarantined."""
+    from stationseg.streaming.feed import validate_fuel_txn as validate
+
+    v = validate(_t(spark, data_dir).fuel_txn())
+    v.quarantine.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "fuel_txn"))
+    return v.report
+
+
+def txn_daily_station_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net sales per station from the feed, cancelled approvals removed."""
+    from stationseg.streaming.feed import txn_daily_station_sales as daily
+
+    return daily(_t(spark, data_dir).fuel_txn())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -29,7 +30,11 @@ def _norm(v, digits):
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.datetime):
+        return _norm(pd.Timestamp(v), digits)
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
