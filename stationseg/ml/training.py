@@ -68,7 +68,14 @@ def prepare(facts: DataFrame, params: TrainParams = TrainParams()) -> DataFrame:
     rows = seg.segment_rows(facts, loyalty=params.loyalty)
     assembled = feat.assemble_features(rows)
     scaled = feat.minmax_scale(assembled).withColumn("is_test", feat.is_test(params.split_seed))
-    return cut_lineage(scaled).persist()
+    # Spread the rows over every core (k-means and the forest run one task
+    # per partition, and a small upstream shuffle may have been coalesced),
+    # in a layout fixed by the row keys: k-means|| samples rows in partition
+    # order, so the same input and seed then give the same model.
+    parts = max(scaled.sparkSession.sparkContext.defaultParallelism, 1)
+    keys = ["axis", "reg_no", "member_no"]
+    laid_out = scaled.repartition(parts, *keys).sortWithinPartitions(*keys, "features")
+    return cut_lineage(laid_out).persist()
 
 
 def axis_rows(prepared: DataFrame, axis: Axis) -> DataFrame:

@@ -63,31 +63,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Needed by jobs that run Python functions on the executors. The archive
-    is written once per session under the shared work root.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = local_path(work_dir(spark, "pyfiles"))
-    os.makedirs(out_dir, exist_ok=True)
-    archive = os.path.join(out_dir, "stationseg.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for base, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))

@@ -4,11 +4,11 @@ Three chained streams, each with its own checkpoint, so any of them can be
 stopped and restarted without emitting a row twice or losing one:
 
 * ``start_dedupe``: the raw feed (files arriving in order of ``recv_ts``)
-  to an append-only table of first arrivals, one row per ``txn_id``. A
-  keyed state per transaction remembers that it was emitted; within a
-  micro-batch the earliest copy is chosen, so the result does not depend
-  on how the feed is cut into batches. State expires ``retention`` after
-  the transaction's first arrival (event time on ``recv_ts``).
+  to an append-only table of first arrivals, one row per ``txn_id``: a
+  streaming aggregation per transaction under an event-time watermark,
+  which emits the earliest copy once the transaction can no longer be
+  redelivered, so the result does not depend on how the feed is cut into
+  batches.
 * ``start_hourly_sales``: first arrivals to closed hourly windows per
   station (event-time watermark on ``txn_ts``), cancellations netted in
   their own hour, late rows (arrived more than two hours after the
@@ -21,16 +21,11 @@ stopped and restarted without emitting a row twice or losing one:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stationseg import schemas
-from stationseg.session import ship_package
 from stationseg.streaming.feed import LATE_AFTER, delay_seconds, is_late
 
 FEED_COLUMNS = [f.name for f in schemas.FUEL_TXN.fields]
@@ -44,39 +39,29 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return r.parquet(path)
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a transaction the first time it is seen; then stay silent."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = pdf.sort_values("recv_ts", kind="stable").head(1)
-    retention_ms = int(first["_retention_ms"].iloc[0])
-    arrived_ms = int(pd.Timestamp(first["recv_ts"].iloc[0]).value // 1_000_000)
-    state.update((True,))
-    state.setTimeoutTimestamp(max(arrived_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
-    yield first[FEED_COLUMNS]
-
-
-def first_arrivals_stream(feed: DataFrame, retention: str = "14 days", watermark: str = "1 hour") -> DataFrame:
-    """One row per txn_id, the earliest copy; no row is dropped for lateness."""
-    ms = F.expr(f"CAST(unix_millis(TIMESTAMP '1970-01-01 00:00:00' + INTERVAL {retention}) AS BIGINT)")
-    tagged = feed.withWatermark("recv_ts", watermark).withColumn("_retention_ms", ms)
-    return tagged.groupBy("txn_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=schemas.FUEL_TXN,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+def first_arrivals_stream(feed: DataFrame, max_delay: str = "3 days") -> DataFrame:
+    """One row per txn_id, the earliest copy, emitted once its event time is ``max_delay`` old.
+
+    Copies of a transaction share ``txn_ts``, so grouping by (txn_id,
+    txn_ts) under an event-time watermark on ``txn_ts`` keeps every copy
+    in one group until the watermark passes, then emits the copy with the
+    smallest ``recv_ts`` exactly once and drops the state. The result does
+    not depend on how the feed is cut into micro-batches. ``max_delay``
+    must exceed the longest arrival delay of the feed (payments arrive up
+    to two days late); rows later than that would be dropped.
+    """
+    cols = [f.name for f in schemas.FUEL_TXN.fields]
+    return (
+        feed.withWatermark("txn_ts", max_delay)
+        .groupBy("txn_id", "txn_ts")
+        .agg(F.min_by(F.struct(*cols), F.col("recv_ts")).alias("r"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
     )
 
 
 def start_dedupe(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append first arrivals to ``out_path`` (exactly once through the file sink's log)."""
-    ship_package(spark)
     stream = first_arrivals_stream(read_feed(spark, feed_path, max_files_per_trigger))
     w = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
