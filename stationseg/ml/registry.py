@@ -26,6 +26,7 @@ def save_model(spark: SparkSession, root: str, axis: Axis, month: str,
                forest: RandomForestClassificationModel) -> str:
     """Write (overwriting) the forest and its metadata; returns the model folder."""
     path = model_dir(root, axis.name, month)
+    _LOADED.pop((id(spark.sparkContext), path), None)
     forest.write().overwrite().save(f"{path}/forest")
     meta = spark.createDataFrame(
         [(axis.name, month, ",".join(axis.features), int(forest.getNumTrees))],
@@ -60,6 +61,21 @@ def load_model(spark: SparkSession, path: str, axis: str | Axis) -> RandomForest
     return forest
 
 
-def load_axis_models(spark: SparkSession, root: str, month: str) -> dict[str, RandomForestClassificationModel]:
-    """The four axis models saved for ``month`` under ``root``."""
-    return {name: load_model(spark, model_dir(root, name, month), name) for name in AXIS_BY_NAME}
+_LOADED: dict[tuple, RandomForestClassificationModel] = {}
+
+
+def load_axis_models(spark: SparkSession, root: str, month: str,
+                     reuse: bool = True) -> dict[str, RandomForestClassificationModel]:
+    """The four axis models saved for ``month`` under ``root``.
+
+    With ``reuse``, a model already loaded (and checked) in this session is
+    not read again; ``save_model`` forgets the folder it overwrites.
+    """
+    out = {}
+    for name in AXIS_BY_NAME:
+        path = model_dir(root, name, month)
+        key = (id(spark.sparkContext), path)
+        if not reuse or key not in _LOADED:
+            _LOADED[key] = load_model(spark, path, name)
+        out[name] = _LOADED[key]
+    return out

@@ -1,8 +1,8 @@
 """The 18-column monthly station report.
 
 ``station_profile`` is one plan over a flagged frame (rule flags or model
-flags). The station-level class counts are materialised once in the
-checkpoint folder: the exact medians read them three times and the final
+flags). The station-level class counts are kept once (cached, or written to the
+checkpoint folder): the exact medians read them three times and the final
 join once, so the fact table is scanned for them only once.
 
 Order of evaluation, which the report's figures depend on:
@@ -57,10 +57,20 @@ def rule_flagged(facts: DataFrame) -> DataFrame:
     return seg.rule_flags(seg.segment_rows(facts))
 
 
-def station_counts(flagged: DataFrame, materialise: bool = True) -> DataFrame:
-    """Per-station class counts of all axes, materialised for reuse."""
+def station_counts(flagged: DataFrame, materialise: str = "cache") -> DataFrame:
+    """Per-station class counts of all axes, kept for reuse.
+
+    ``"cache"`` keeps the table (one row per station) in executor memory,
+    recomputed from its short lineage if an executor is lost;
+    ``"checkpoint"`` writes it to the shared checkpoint folder instead;
+    ``"none"`` leaves it lazy.
+    """
     counts = seg.station_class_counts(flagged)
-    return cut_lineage(counts) if materialise else counts
+    if materialise == "checkpoint":
+        return cut_lineage(counts)
+    if materialise == "cache":
+        return counts.persist()
+    return counts
 
 
 def assemble_profile(
