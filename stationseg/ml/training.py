@@ -35,7 +35,7 @@ from stationseg.session import cut_lineage
 
 @dataclass(frozen=True)
 class TrainParams:
-    """Model settings. Defaults follow the original job where it set them."""
+    """Model settings: two clusters, 100 trees, a seeded split and seeded fits."""
 
     k: int = 2
     kmeans_seed: int = 1

@@ -1,7 +1,6 @@
 """Eligibility, member totals, axis features, class counts and station shares.
 
-The reference's four nearly identical blocks (one per behaviour axis) are
-one routine here, driven by the ``Axis`` specs in ``stationseg.schemas``.
+The four behaviour axes share one routine, driven by the ``Axis`` specs in ``stationseg.schemas``.
 
 Data flow for the report:
 
@@ -71,8 +70,8 @@ def axis_feature_columns(loyalty: str = "member") -> dict[str, Column]:
     """The derived features; ``loyalty`` picks the loyalty-ratio denominator.
 
     ``"member"`` divides the top-station visits by the member's total visits
-    (the scoring form); ``"pair"`` divides by the row's own visits (the form
-    the original training job used).
+    (the scoring form); ``"pair"`` divides by the row's own visits (an
+    alternative training form, usually 1 or more).
     """
     if loyalty not in ("member", "pair"):
         raise ValueError("loyalty must be 'member' or 'pair'")

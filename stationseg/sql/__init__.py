@@ -1,4 +1,4 @@
-"""Reference SQL for the relational queries, as plain text over the input tables.
+"""Expected-result SQL for the relational queries, as plain text over the input tables.
 
 Each ``<query>.sql`` file holds the final ``SELECT`` of one query. Its first
 line may name shared common-table-expression files to put in front of it
@@ -39,7 +39,7 @@ def query_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     out = []
     for entry in resources.files(__package__).iterdir():
         n = entry.name

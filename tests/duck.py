@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a data folder's Parquet tables."""
+"""Run expected-result SQL in DuckDB over a data folder's Parquet tables."""
 
 from __future__ import annotations
 

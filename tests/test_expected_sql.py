@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows in Spark as the SQL does in DuckDB."""
+"""Every query with expected-result SQL returns the same rows in Spark as the SQL does in DuckDB."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ NAMES = available()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     got = getattr(catalog, name)(spark, sf001).toPandas()
     want = run_sql(sf001, query_sql(name))
     assert_same_rows(got, want)
@@ -21,7 +21,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["station_profile", "validate_member_station", "dedupe_member_station",
                                   "member_main_station", "check_member_derived", "eligibility_funnel"])
-def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
+def test_matches_expected_sql_on_dirty_tables(spark, odd_dir, name):
     got = getattr(catalog, name)(spark, odd_dir).toPandas()
     want = run_sql(odd_dir, query_sql(name))
     assert_same_rows(got, want)
