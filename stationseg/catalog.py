@@ -316,25 +316,18 @@ def trained(spark: SparkSession, data_dir: str, month: str = MODEL_MONTH,
             params: tr.TrainParams = tr.TrainParams()) -> dict:
     """Train (once per session, data folder, month and settings) and save the four axis models.
 
-    Returns ``{"root", "month", "models", "confusion"}``; ``models`` holds the
-    in-session ``AxisModel`` objects and ``confusion`` the hold-out counts.
+    Returns ``{"root", "month", "models", "metrics"}``: the model root, the
+    month, the in-session ``AxisModel`` objects and the metric CSV folder.
     """
+    from stationseg.jobs import train_and_save
+
     key = (id(spark), os.path.abspath(data_dir), month, params)
     with _LOCK:
         if key in _TRAINED:
             return _TRAINED[key]
         root = work_dir(spark, "models")
-        models = tr.train_all(_t(spark, data_dir).member_station(), params)
-        for name, m in models.items():
-            registry.save_model(spark, root, m.axis, month, m.forest)
-        scored = None
-        for name, m in models.items():
-            part = tr.holdout_scores(m).select(F.lit(name).alias("axis"), "label", "p")
-            scored = part if scored is None else scored.unionByName(part)
-        confusion = tr.confusion_counts(scored)
-        metrics_root = f"{root}/metrics"
-        write_confusion_csv(confusion, metrics_root, month)
-        _TRAINED[key] = {"root": root, "month": month, "models": models, "metrics": metrics_root}
+        models, metrics = train_and_save(spark, _t(spark, data_dir).member_station(), root, month, params)
+        _TRAINED[key] = {"root": root, "month": month, "models": models, "metrics": metrics}
         return _TRAINED[key]
 
 

@@ -12,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from stationseg.schemas import AXIS_BY_NAME, Axis
+from stationseg.session import run_concurrently
 
 
 class ModelMismatch(ValueError):
@@ -71,11 +72,18 @@ def load_axis_models(spark: SparkSession, root: str, month: str,
     With ``reuse``, a model already loaded (and checked) in this session is
     not read again; ``save_model`` forgets the folder it overwrites.
     """
-    out = {}
-    for name in AXIS_BY_NAME:
+    def one(name: str) -> RandomForestClassificationModel:
         path = model_dir(root, name, month)
         key = (id(spark.sparkContext), path)
         if not reuse or key not in _LOADED:
             _LOADED[key] = load_model(spark, path, name)
-        out[name] = _LOADED[key]
-    return out
+        return _LOADED[key]
+
+    names = list(AXIS_BY_NAME)
+    return dict(zip(names, run_concurrently(one, names)))
+
+
+def save_axis_models(spark: SparkSession, root: str, month: str, forests: dict[str, RandomForestClassificationModel]) -> list[str]:
+    """Save the axis forests (concurrently) under ``root`` for ``month``."""
+    names = list(forests)
+    return run_concurrently(lambda n: save_model(spark, root, AXIS_BY_NAME[n], month, forests[n]), names)

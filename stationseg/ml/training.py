@@ -30,7 +30,7 @@ from stationseg.functions import threshold
 from stationseg.ml import features as feat
 from stationseg.operators import segments as seg
 from stationseg.schemas import AXES, PROBABILITY_CUT, Axis
-from stationseg.session import cut_lineage
+from stationseg.session import cut_lineage, run_concurrently
 
 
 @dataclass(frozen=True)
@@ -189,9 +189,16 @@ def train_axis(prepared: DataFrame, axis: Axis, params: TrainParams = TrainParam
     return AxisModel(axis, centres, cost, sizes, forest, n_train, labelled)
 
 
-def train_all(facts: DataFrame, params: TrainParams = TrainParams()) -> dict[str, AxisModel]:
+def train_all(facts: DataFrame, params: TrainParams = TrainParams(), parallelism: int = 4) -> dict[str, AxisModel]:
+    """Train every axis on one prepared table.
+
+    The axes are independent, so up to ``parallelism`` of them are fitted
+    at once from separate threads (as MLlib's cross-validation does); each
+    fit runs many small jobs, and overlapping them keeps the executors busy.
+    """
     prepared = prepare(facts, params)
-    return {a.name: train_axis(prepared, a, params) for a in AXES}
+    fitted = run_concurrently(lambda a: train_axis(prepared, a, params), list(AXES), parallelism)
+    return {a.name: m for a, m in zip(AXES, fitted)}
 
 
 def holdout_scores(model: AxisModel) -> DataFrame:

@@ -63,3 +63,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+
+def run_concurrently(fn, items: list, max_workers: int = 4) -> list:
+    """``[fn(x) for x in items]`` with the calls submitted from separate threads.
+
+    Spark schedules jobs from different threads side by side, so several
+    small independent jobs (one per segment axis, say) overlap instead of
+    queueing behind each other's driver round trips.
+    """
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(x) for x in items]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
