@@ -17,6 +17,11 @@ stopped and restarted without emitting a row twice or losing one:
   (station, member): +1 for an approval, and -1 with the approval's own
   figures when a cancellation for it arrives (a stream-stream join, state
   bounded by a time range). Summing the ledger gives running counts.
+
+The first-arrival table grows in bands of event time (each micro-batch
+emits the transactions whose ``txn_ts`` the watermark has just passed), so
+the downstream streams' event-time watermarks never drop a row of it, even
+one that reached the feed two days late.
 """
 
 from __future__ import annotations
@@ -144,19 +149,24 @@ def _visit_terms(prefix: str = "") -> list:
     ]
 
 
-def pair_ledger(first: DataFrame, cancel_within: str = "31 days", watermark: str = "1 day") -> DataFrame:
+def pair_ledger(first: DataFrame, cancel_within: str = "31 days", watermark: str = "1 hour") -> DataFrame:
     """Visit deltas per (station, member): +1 per approval, -1 when its cancellation arrives.
 
     The cancellation is joined to its approval (a stream-stream inner join
     on the approval id), so the -1 carries the approval's own hour and day.
     Cancellations of approvals from before the feed find no partner and
-    change nothing. Join state is kept for ``cancel_within``.
+    change nothing. Join state is kept for ``cancel_within`` of event time.
+
+    The input is the first-arrival table, which grows in bands of event
+    time (``txn_ts``), so the watermark and the join's time range are on
+    ``txn_ts``: a row that arrived late is still ahead of the watermark
+    when its band is emitted.
     """
-    w = first.withWatermark("recv_ts", watermark)
+    w = first.withWatermark("txn_ts", watermark)
     approvals = w.where(F.col("apprv_cd") == "A")
     cancels = w.where(F.col("apprv_cd") == "C")
     plus = approvals.select(
-        "txn_id", "reg_no", "member_no", F.lit(1).alias("sign"), *_visit_terms(), F.col("recv_ts")
+        "txn_id", "reg_no", "member_no", F.lit(1).alias("sign"), *_visit_terms(), F.col("txn_ts").alias("event_ts")
     )
     a = approvals.select(
         F.col("txn_id").alias("a_txn_id"),
@@ -165,12 +175,11 @@ def pair_ledger(first: DataFrame, cancel_within: str = "31 days", watermark: str
         F.col("txn_ts").alias("a_txn_ts"),
         F.col("amount").alias("a_amount"),
         F.col("litres").alias("a_litres"),
-        F.col("recv_ts").alias("a_recv_ts"),
     )
-    c = cancels.select(F.col("orig_txn_id").alias("c_orig"), F.col("recv_ts").alias("c_recv_ts"))
+    c = cancels.select(F.col("orig_txn_id").alias("c_orig"), F.col("txn_ts").alias("c_txn_ts"))
     cond = F.expr(
-        f"c_orig = a_txn_id AND c_recv_ts >= a_recv_ts - INTERVAL {cancel_within} "
-        f"AND c_recv_ts <= a_recv_ts + INTERVAL {cancel_within}"
+        f"c_orig = a_txn_id AND c_txn_ts >= a_txn_ts - INTERVAL {cancel_within} "
+        f"AND c_txn_ts <= a_txn_ts + INTERVAL {cancel_within}"
     )
     minus = c.join(a, cond, "inner").select(
         F.col("a_txn_id").alias("txn_id"),
@@ -178,7 +187,7 @@ def pair_ledger(first: DataFrame, cancel_within: str = "31 days", watermark: str
         F.col("a_member_no").alias("member_no"),
         F.lit(-1).alias("sign"),
         *_visit_terms("a_"),
-        F.col("c_recv_ts").alias("recv_ts"),
+        F.col("c_txn_ts").alias("event_ts"),
     )
     return plus.unionByName(minus)
 
