@@ -186,6 +186,11 @@ def top_regular_stations_by_district(spark: SparkSession, data_dir: str) -> Data
     return an.top_regular_stations_by_district(_profile(spark, data_dir))
 
 
+def brand_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean segment shares and total sales of reported stations per brand."""
+    return an.brand_segment_profile(_profile(spark, data_dir), _t(spark, data_dir).station_master())
+
+
 def station_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.station_rank_in_district(_profile(spark, data_dir))
 

@@ -239,3 +239,34 @@ def check_member_derived(facts: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum(F.when(bad, F.col("c"))), F.lit(0)).cast("bigint").alias("n_mismatch"))
         .where(F.col("n_mismatch") > 0)
     )
+
+
+def latest_brand(master: DataFrame) -> DataFrame:
+    """Each station's brand from its latest master row (ties: the larger brand code)."""
+    latest = F.max(F.struct(F.col("upd_dttm"), F.col("brand_cd")))
+    return master.groupBy(F.col("dbr_reg_no").alias("reg_no")).agg(latest.alias("m")).select(
+        "reg_no", F.col("m.brand_cd").alias("brand_cd")
+    )
+
+
+def brand_segment_profile(profile: DataFrame, master: DataFrame) -> DataFrame:
+    """Per brand (NULL brands together): reported stations, mean segment shares, total sales.
+
+    Each station counts once, under the brand of its latest master row,
+    even when the report lists it under two districts.
+    """
+    stations = profile.select(
+        "reg_no", "regular_rto", "commute_rto", "full_rto", "week_end_rto", "app_amt"
+    ).dropDuplicates(["reg_no"])
+    return (
+        stations.join(latest_brand(master), "reg_no")
+        .groupBy("brand_cd")
+        .agg(
+            F.count("*").alias("n_stations"),
+            F.avg("regular_rto").alias("mean_regular_rto"),
+            F.avg("commute_rto").alias("mean_commute_rto"),
+            F.avg("full_rto").alias("mean_full_rto"),
+            F.avg("week_end_rto").alias("mean_week_end_rto"),
+            F.sum("app_amt").cast("bigint").alias("app_amt"),
+        )
+    )
