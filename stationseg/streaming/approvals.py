@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationseg import schemas
-from stationseg.streaming.feed import LATE_AFTER, delay_seconds, is_late
+from stationseg.streaming.feed import LATE_AFTER, delay_seconds, is_late, utc_date, utc_hour, utc_weekend
 
 FEED_COLUMNS = [f.name for f in schemas.FUEL_TXN.fields]
 
@@ -134,7 +134,7 @@ def start_hourly_sales(spark: SparkSession, first_path: str, out_path: str, late
 
 def late_row_audit(late: DataFrame) -> DataFrame:
     """Per station and UTC day: late rows and the largest delay in whole seconds."""
-    return late.groupBy("reg_no", F.to_date("txn_ts").alias("day")).agg(
+    return late.groupBy("reg_no", utc_date("txn_ts").alias("day")).agg(
         F.count("*").alias("n_late"), F.max("delay_s").cast("bigint").alias("max_delay_s")
     )
 
@@ -144,8 +144,8 @@ def _visit_terms(prefix: str = "") -> list:
     return [
         F.col(f"{prefix}amount").alias("amount"),
         F.col(f"{prefix}litres").alias("litres"),
-        F.hour(ts).isin(7, 8, 18, 19).cast("int").alias("commute"),
-        F.dayofweek(ts).isin(1, 7).cast("int").alias("weekend"),
+        utc_hour(ts).isin(7, 8, 18, 19).cast("int").alias("commute"),
+        utc_weekend(ts).cast("int").alias("weekend"),
     ]
 
 

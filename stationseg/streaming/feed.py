@@ -36,6 +36,25 @@ def delay_seconds() -> Column:
     ).cast("bigint")
 
 
+def utc_date(ts: str | Column = "txn_ts") -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: str | Column = "txn_ts") -> Column:
+    """Hour of day (0-23) of an instant in UTC."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.pmod(F.floor(F.unix_seconds(col) / F.lit(3600)), F.lit(24)).cast("int")
+
+
+def utc_weekend(ts: str | Column = "txn_ts") -> Column:
+    """True on a UTC Saturday or Sunday (day 0 of the epoch was a Thursday)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    dow = F.pmod(F.floor(F.unix_seconds(col) / F.lit(86400)) + F.lit(3), F.lit(7))  # 0 = Monday
+    return dow >= 5
+
+
 def first_arrivals(txn: DataFrame) -> DataFrame:
     """One row per txn_id: the copy that arrived first (redeliveries differ only in arrival time)."""
     cols = [c for c in txn.columns]
@@ -62,7 +81,7 @@ def approvals_with_status(txn: DataFrame) -> DataFrame:
 
 def txn_daily_station_sales(txn: DataFrame) -> DataFrame:
     """Per station and UTC day: kept (not cancelled) approvals, litres, amount, diesel count, cancellations."""
-    rows = approvals_with_status(txn).withColumn("day", F.to_date("txn_ts"))
+    rows = approvals_with_status(txn).withColumn("day", utc_date("txn_ts"))
     kept = ~F.col("cancelled")
     g = rows.groupBy("reg_no", "day").agg(
         F.count(F.when(kept, 1)).alias("n_visits"),

@@ -134,3 +134,20 @@ def test_report_plan_has_no_python_and_prunes_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(app_cnt), GreaterThanOrEqual(app_cnt,6)]" in plan
     scans = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema")]
     assert scans and all("gungu_avg_prc" not in ln and ",app_amt:" not in ln and "<app_amt:" not in ln for ln in scans)
+
+
+def test_utc_calendar_parts_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from stationseg.streaming.feed import utc_date, utc_hour, utc_weekend
+
+    # 2027-01-09 is a Saturday; 23:30 UTC is already Sunday in Seoul.
+    df = spark.createDataFrame([(dt.datetime(2027, 1, 9, 23, 30, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(2027, 1, 11, 7, 5, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        rows = df.select(utc_date("ts").alias("d"), utc_hour("ts").alias("h"), utc_weekend("ts").alias("w")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(str(r["d"]), r["h"], r["w"]) for r in rows] == [("2027-01-09", 23, True), ("2027-01-11", 7, False)]
