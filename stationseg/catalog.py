@@ -27,7 +27,7 @@ from stationseg.plans import profile as pf
 from stationseg.plans import report_parts as rp
 from stationseg.schemas import AXES, AXIS_BY_NAME
 from stationseg.operators.medians import approx_medians
-from stationseg.session import checkpoint_root, work_dir
+from stationseg.session import checkpoint_root, run_concurrently, work_dir
 from stationseg.sources.sinks import read_confusion_csv, write_confusion_csv
 from stationseg.sources.tables import Tables
 
@@ -364,11 +364,14 @@ def kmeans_best_of_n(spark: SparkSession, data_dir: str, n_init: int = 10) -> Da
     """Cost of each of ``n_init`` seeded k-means starts per axis, and the chosen (lowest) one."""
     params = tr.TrainParams()
     prepared = tr.prepare(_t(spark, data_dir).member_station(), params)
-    rows = []
-    for a in AXES:
-        starts = tr.kmeans_starts(tr.axis_rows(prepared, a), a, params, list(range(1, n_init + 1)))
+    seeds = list(range(1, n_init + 1))
+
+    def one_axis(a):
+        starts = tr.kmeans_starts(tr.axis_rows(prepared, a), a, params, seeds)
         best = tr.best_start(starts)[0]
-        rows += [(a.name, s, float(c), s == best) for s, c, _ in starts]
+        return [(a.name, s, float(c), s == best) for s, c, _ in starts]
+
+    rows = [r for part in run_concurrently(one_axis, list(AXES)) for r in part]
     return spark.createDataFrame(rows, "axis string, seed int, cost double, chosen boolean")
 
 
