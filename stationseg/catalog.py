@@ -35,6 +35,8 @@ from stationseg.sources.tables import Tables
 REPORT_MONTH = "202612"
 # The month under which the segment models are trained and saved.
 MODEL_MONTH = "202612"
+# The model month a retrain is compared against (trained with other seeds).
+PREVIOUS_MODEL_MONTH = "202611"
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -449,11 +451,16 @@ def monthly_report(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH
 
 
 def segment_drift_between_model_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station shares under two model months (two seeds of training), side by side, with the change."""
+    """Station shares under two model months, side by side, with the change.
+
+    The two model sets are trained on the same facts with different seeds,
+    which is what a monthly retrain on a stable customer base looks like;
+    the comparison shows whether a retrain moves or flips segments.
+    """
     from stationseg.jobs import segment_drift
 
     a = trained(spark, data_dir, MODEL_MONTH)
-    b = trained(spark, data_dir, "previous", tr.TrainParams(kmeans_seed=2, forest_seed=2))
+    b = trained(spark, data_dir, PREVIOUS_MODEL_MONTH, tr.TrainParams(kmeans_seed=2, forest_seed=2))
     return segment_drift(spark, _t(spark, data_dir), (a["root"], a["month"]), (b["root"], b["month"]))
 
 

@@ -139,3 +139,13 @@ def test_rerun_of_a_month_leaves_one_copy(spark, sf0001, info, scratch):
     run_monthly_report(spark, t, info["root"], "202612", info["month"], target)
     months = {r["md_yearmonth"]: r["count"] for r in read_partitioned(spark, target).groupBy("md_yearmonth").count().collect()}
     assert months == {"202611": first, "202612": first}
+
+
+def test_loading_a_model_with_other_feature_names_is_refused(spark, info, scratch):
+    from dataclasses import replace
+
+    weekend = AXIS_BY_NAME["weekend"]
+    other = replace(weekend, features=("weekday", "weekend", "weekend_share"))
+    path = registry.save_model(spark, scratch, other, "202612", info["models"]["weekend"].forest)
+    with pytest.raises(registry.ModelMismatch, match="expects features"):
+        registry.load_model(spark, path, "weekend")
