@@ -232,14 +232,14 @@ def dedupe_member_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_member_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check counts of the fact table; rows that cannot be keyed go to a quarantine table."""
     v = qa.validate_member_station(_t(spark, data_dir).member_station(nan_as_null=False))
-    v.quarantine.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "member_station"))
+    v.quarantine.write.parquet(work_dir(spark, "quarantine", "member_station"))
     return v.report
 
 
 def validate_station_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check counts of the merchant master; failing rows go to a quarantine table with their check."""
     v = qa.validate_station_master(_t(spark, data_dir).station_master())
-    v.quarantine.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "station_master"))
+    v.quarantine.write.parquet(work_dir(spark, "quarantine", "station_master"))
     return v.report
 
 
@@ -477,7 +477,7 @@ def validate_fuel_txn(spark: SparkSession, data_dir: str) -> DataFrame:
     from stationseg.streaming.feed import validate_fuel_txn as validate
 
     v = validate(_t(spark, data_dir).fuel_txn())
-    v.quarantine.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "fuel_txn"))
+    v.quarantine.write.parquet(work_dir(spark, "quarantine", "fuel_txn"))
     return v.report
 
 
