@@ -1,4 +1,4 @@
-"""Small fact and master frames built by the tests."""
+"""Small fact and master frames built by the tests; all their rows are made up for the tests."""
 
 from __future__ import annotations
 
