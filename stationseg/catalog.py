@@ -65,62 +65,77 @@ def station_profile(spark: SparkSession, data_dir: str, month: str = REPORT_MONT
 
 
 def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of repeat visitors (6+ visits) buying 8 to 80 litres per visit, all 16 columns."""
     return seg.filter_eligible(_t(spark, data_dir).member_station())
 
 
 def member_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's total visits over all their fact rows, eligible or not."""
     return seg.member_visit_totals(_t(spark, data_dir).member_station())
 
 
 def join_member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible rows with their member's total visits (the loyalty-ratio denominator)."""
     return rp.eligible_with_totals(_t(spark, data_dir).member_station())
 
 
 def loyalty_ratio_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring form of the loyalty ratio: top-station visits over the member's total visits."""
     return rp.loyalty_ratio_member(_t(spark, data_dir).member_station())
 
 
 def loyalty_ratio_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training form of the loyalty ratio: top-station visits over the pair's own visits."""
     return rp.loyalty_ratio_pair(_t(spark, data_dir).member_station())
 
 
 def commute_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each eligible pair's visits made in commuting hours (NULL on a zero denominator)."""
     return rp.commute_ratio(_t(spark, data_dir).member_station())
 
 
 def weekend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each eligible pair's visits made at weekends (NULL on a zero denominator)."""
     return rp.weekend_ratio(_t(spark, data_dir).member_station())
 
 
 def threshold_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment flags at 0.9 from the weekend ratio used as a probability: inclusive and strict."""
     return rp.threshold_probability(_t(spark, data_dir).member_station())
 
 
 def district_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master row's five-character district code, from its area code."""
     return rp.district_codes(_t(spark, data_dir).station_master())
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each eligible row's four rule-scorer flags, carried on the row's own keys."""
     return rp.attach_predictions(_flagged(spark, data_dir))
 
 
 def distinct_members_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct members per station and regular-customer class."""
     return rp.distinct_members_by_class(_counts(spark, data_dir))
 
 
 def count_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows per station and class on the commute, full-tank and weekend axes."""
     return rp.count_by_class(_counts(spark, data_dir))
 
 
 def pivot_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-0 and class-1 counts per axis and station, missing classes as 0."""
     return seg.pivot_rows(_counts(spark, data_dir))
 
 
 def positive_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 share per axis and station."""
     return rp.positive_share(_counts(spark, data_dir))
 
 
 def replace_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commute and weekend ratios with IEEE division, infinities set to 0, NaN and NULL kept."""
     return rp.replace_infinite_ratios(_t(spark, data_dir).member_station())
 
 
@@ -129,38 +144,47 @@ def _share(spark: SparkSession, data_dir: str, axis: str) -> DataFrame:
 
 
 def regular_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of regular customers per station (distinct members)."""
     return _share(spark, data_dir, "regular")
 
 
 def commute_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of commuters per station (scored rows)."""
     return _share(spark, data_dir, "commute")
 
 
 def full_tank_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of full-tank buyers per station (scored rows)."""
     return _share(spark, data_dir, "full")
 
 
 def weekend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of weekend customers per station (scored rows)."""
     return _share(spark, data_dir, "weekend")
 
 
 def join_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four shares of every station scored on all four axes."""
     return seg.segment_shares(_counts(spark, data_dir))
 
 
 def median_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact all-station median of each share, one vote per station, before the master join."""
     return rp.median_benchmarks(spark, _counts(spark, data_dir))
 
 
 def join_station_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station shares with the district code of each matching master row."""
     return rp.join_station_master(_counts(spark, data_dir), _t(spark, data_dir).stations())
 
 
 def station_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station sums and plain means over all fact rows, eligible or not."""
     return st.station_sales(_t(spark, data_dir).member_station())
 
 
 def join_station_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-coded station shares with the station's sales figures."""
     t = _t(spark, data_dir)
     return rp.join_station_sales(_counts(spark, data_dir), t.stations(), t.member_station())
 
@@ -169,22 +193,27 @@ def join_station_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_segment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, whether any eligible row falls in each segment."""
     return an.member_segment_flags(_flagged(spark, data_dir))
 
 
 def segment_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, members and stations per combination of the four segment classes."""
     return an.segment_combinations(_flagged(spark, data_dir))
 
 
 def district_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: reported stations, mean shares and total sales."""
     return an.district_segment_profile(_profile(spark, data_dir))
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report totals per district, province and nation, with area names."""
     return an.area_rollup(_profile(spark, data_dir), _t(spark, data_dir).area_codes())
 
 
 def top_regular_stations_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stations with the highest regular share in each district."""
     return an.top_regular_stations_by_district(_profile(spark, data_dir))
 
 
@@ -194,31 +223,38 @@ def brand_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported station's sales rank within its district."""
     return an.station_rank_in_district(_profile(spark, data_dir))
 
 
 def member_main_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's most-used station and the share of their visits it takes."""
     return an.member_main_station(_t(spark, data_dir).member_station())
 
 
 def station_benchmark_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report row's shares minus the all-station medians, and how many are above."""
     return an.station_benchmark_gap(_profile(spark, data_dir))
 
 
 def district_price_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's price per litre from the facts, beside the stored district price."""
     t = _t(spark, data_dir)
     return an.district_price_recompute(t.member_station(), t.station_master())
 
 
 def use_reg_cnt_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by the number of distinct stations among their rows."""
     return an.use_reg_cnt_histogram(_t(spark, data_dir).member_station())
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: all rows, eligible rows and the three reasons for the others."""
     return an.eligibility_funnel(_t(spark, data_dir).member_station())
 
 
 def check_member_derived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose stored station count or top-station visits disagree with their rows."""
     return an.check_member_derived(_t(spark, data_dir).member_station())
 
 
@@ -226,6 +262,7 @@ def check_member_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_member_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with exact repeated rows removed (NULL equals NULL, NaN equals NaN)."""
     return qa.dedupe(_t(spark, data_dir).member_station(nan_as_null=False))
 
 
@@ -247,6 +284,7 @@ def validate_station_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate all-station medians of the shares, within 1% of n in rank."""
     shares = seg.segment_shares(_counts(spark, data_dir))
     out = approx_medians(shares, [a.share for a in AXES])
     return out.select(
@@ -256,10 +294,12 @@ def approx_median_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct members per station (HyperLogLog++), with exact row counts."""
     return approx.approx_distinct_members(_t(spark, data_dir).member_station())
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of every axis feature over the scorable eligible rows."""
     rows = seg.segment_rows(_t(spark, data_dir).member_station())
     assembled = feat.assemble_features(rows)
     names = F.create_map(
@@ -285,15 +325,18 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each axis's ordered feature vector for every eligible row scorable on that axis."""
     return feat.assemble_features(seg.segment_rows(_t(spark, data_dir).member_station()))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each axis's features scaled to [0, 1] by that axis's own range, as clustering input."""
     assembled = assemble_features(spark, data_dir)
     return feat.minmax_scale(assembled).select("axis", "reg_no", "member_no", "scaled")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded md5 hold-out flag of every eligible row."""
     return feat.train_test_split(_t(spark, data_dir).member_station())
 
 
@@ -345,6 +388,7 @@ def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two oriented k-means centres per axis, their sizes and the axis cost."""
     info = trained(spark, data_dir)
     rows = []
     for name, m in info["models"].items():
@@ -354,6 +398,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scaled row's nearest-centre label, the forest's training target."""
     info = trained(spark, data_dir)
     parts = [m.labelled.select("axis", "reg_no", "member_no", "label") for m in info["models"].values()]
     out = parts[0]
@@ -378,6 +423,7 @@ def kmeans_best_of_n(spark: SparkSession, data_dir: str, n_init: int = 10) -> Da
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per axis: training rows, trees and features of the fitted forest."""
     info = trained(spark, data_dir)
     rows = [
         (name, int(m.n_train), int(m.forest.getNumTrees), int(m.forest.numFeatures))
@@ -396,10 +442,12 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's class-1 probability for each hold-out row."""
     return _holdout(spark, data_dir).select("axis", "reg_no", "member_no", "p")
 
 
 def forest_holdout_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per axis: hold-out rows where the thresholded forest agrees with k-means."""
     h = _holdout(spark, data_dir)
     agree = (F.col("label") == (F.col("p") > 0.9).cast("int")).cast("int")
     return h.groupBy("axis").agg(

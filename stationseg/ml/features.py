@@ -34,6 +34,7 @@ def train_test_split(facts: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def feature_array(axis: Axis) -> Column:
+    """The axis's features as an array of doubles, in model order."""
     return F.array(*[F.col(f).cast("double") for f in axis.features])
 
 

@@ -20,6 +20,7 @@ class ModelMismatch(ValueError):
 
 
 def model_dir(root: str, axis: str, month: str) -> str:
+    """Folder of one axis's model for one month: ``<root>/<axis>/<month>``."""
     return f"{root.rstrip('/')}/{axis}/{month}"
 
 
@@ -38,6 +39,7 @@ def save_model(spark: SparkSession, root: str, axis: Axis, month: str,
 
 
 def read_meta(spark: SparkSession, path: str) -> dict:
+    """The metadata record saved beside a model (axis, month, features, trees)."""
     rows = spark.read.schema(
         "axis string, model_month string, features string, n_trees int"
     ).json(f"{path}/meta").collect()

@@ -79,12 +79,14 @@ def prepare(facts: DataFrame, params: TrainParams = TrainParams()) -> DataFrame:
 
 
 def axis_rows(prepared: DataFrame, axis: Axis) -> DataFrame:
+    """One axis's prepared rows with unscaled and scaled feature vectors."""
     return prepared.where(F.col("axis") == axis.name).withColumns(
         {"vec": array_to_vector("features"), "svec": array_to_vector("scaled")}
     )
 
 
 def squared_distance(x: Column, centre: list[float]) -> Column:
+    """Squared Euclidean distance from an array column to a fixed point."""
     total = F.lit(0.0)
     for i, c in enumerate(centre):
         d = F.get(x, i) - F.lit(float(c))
@@ -135,6 +137,7 @@ def best_start(starts: list[tuple[int, float, list]]) -> tuple[int, float, list]
 
 
 def label_rows(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Adds each row's nearest-centre ``label``."""
     return rows.withColumn("label", nearest_label(F.col("scaled"), centres))
 
 
@@ -150,6 +153,7 @@ def cluster_summary(labelled: DataFrame, centres: list[list[float]]) -> tuple[li
 
 
 def fit_forest(train: DataFrame, axis: Axis, params: TrainParams) -> RandomForestClassificationModel:
+    """Fits the axis forest on unscaled features; refuses training rows with one label."""
     labels = {r["label"] for r in train.select("label").distinct().collect()}
     if labels != {0, 1}:
         raise ValueError(f"axis {axis.name}: training rows hold labels {sorted(labels)}; need both 0 and 1")
@@ -176,6 +180,7 @@ def probability_of_one(model: RandomForestClassificationModel, rows: DataFrame,
 
 
 def train_axis(prepared: DataFrame, axis: Axis, params: TrainParams = TrainParams()) -> AxisModel:
+    """Clusters, labels and fits the forest of one axis."""
     rows = axis_rows(prepared, axis)
     if rows.limit(1).count() == 0:
         raise ValueError(f"axis {axis.name}: no scorable eligible rows to train on")

@@ -25,16 +25,19 @@ def eligible_with_totals(facts: DataFrame) -> DataFrame:
 
 
 def loyalty_ratio_member(facts: DataFrame) -> DataFrame:
+    """Eligible rows with the loyalty ratio over the member's total visits."""
     rows = seg.segment_rows(facts)
     return rows.select("reg_no", "member_no", "max_reg_use_cnt", "total_app_cnt", "max_reg_use_rto")
 
 
 def loyalty_ratio_pair(facts: DataFrame) -> DataFrame:
+    """Eligible rows with the loyalty ratio over the pair's own visits."""
     rows = seg.segment_rows(facts, loyalty="pair")
     return rows.select("reg_no", "member_no", "max_reg_use_cnt", "app_cnt", "max_reg_use_rto")
 
 
 def commute_ratio(facts: DataFrame) -> DataFrame:
+    """Eligible rows with their commuting-hours share of visits."""
     rows = seg.filter_eligible(facts)
     return rows.select(
         "reg_no", "member_no", "commute", "all_day", seg.axis_feature_columns()["commute_rto"].alias("commute_rto")
@@ -42,6 +45,7 @@ def commute_ratio(facts: DataFrame) -> DataFrame:
 
 
 def weekend_ratio(facts: DataFrame) -> DataFrame:
+    """Eligible rows with their weekend share of visits."""
     rows = seg.filter_eligible(facts)
     return rows.select(
         "reg_no", "member_no", "weekday", "weekend", seg.axis_feature_columns()["holy_rto"].alias("holy_rto")
@@ -61,24 +65,29 @@ def threshold_probability(facts: DataFrame, cut: float = PROBABILITY_CUT) -> Dat
 
 
 def district_codes(master: DataFrame) -> DataFrame:
+    """Master rows with their five-character district code."""
     return master.select("dbr_reg_no", "h_code", district_code("h_code").alias("gungu_cd"))
 
 
 def attach_predictions(flagged: DataFrame) -> DataFrame:
+    """The keys and four segment flags of each flagged row."""
     return flagged.select("reg_no", "member_no", *[f"flag_{a.name}" for a in AXES])
 
 
 def distinct_members_by_class(counts: DataFrame) -> DataFrame:
+    """(reg_no, result, n) of the regular axis, from the station counts."""
     rows = seg.class_count_rows(counts, [AXIS_BY_NAME["regular"]])
     return rows.select("reg_no", "result", "n")
 
 
 def count_by_class(counts: DataFrame) -> DataFrame:
+    """(axis, reg_no, result, n) of the row-counted axes, from the station counts."""
     axes = [AXIS_BY_NAME[n] for n in ("commute", "full", "weekend")]
     return seg.class_count_rows(counts, axes)
 
 
 def positive_share(counts: DataFrame) -> DataFrame:
+    """(axis, reg_no, n0, n1, share) for every axis a station has counted rows on."""
     rows = seg.pivot_rows(counts)
     return rows.withColumn("share", F.col("n1").cast("double") / (F.col("n0") + F.col("n1")))
 
@@ -95,15 +104,18 @@ def replace_infinite_ratios(facts: DataFrame) -> DataFrame:
 
 
 def median_benchmarks(spark, counts: DataFrame) -> DataFrame:
+    """The exact all-station medians of the four shares as a one-row frame."""
     return profile.benchmark_frame(spark, profile.benchmarks(seg.segment_shares(counts)))
 
 
 def join_station_master(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Shares of stations scored on all axes, with each matching master row's district."""
     coded = st.join_station_master(seg.segment_shares(counts), stations)
     return coded.select("reg_no", "gungu_cd", "regular_rto", "commute_rto", "full_rto", "week_end_rto")
 
 
 def join_station_sales(counts: DataFrame, stations: DataFrame, facts: DataFrame) -> DataFrame:
+    """District-coded shares with the station sales figures."""
     coded = join_station_master(counts, stations)
     return st.join_station_sales(coded, st.station_sales(facts))
 

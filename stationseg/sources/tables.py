@@ -83,19 +83,25 @@ class Tables:
         self.data_dir = data_dir
 
     def path(self, name: str) -> str:
+        """File of table ``name`` in this folder."""
         return table_path(self.data_dir, name)
 
     def member_station(self, nan_as_null: bool = True) -> DataFrame:
+        """The fact table (NaN read as NULL unless asked otherwise)."""
         return read_member_station(self.spark, self.path("member_station"), nan_as_null)
 
     def station_master(self) -> DataFrame:
+        """The merchant master."""
         return read_station_master(self.spark, self.path("station_master"))
 
     def stations(self) -> DataFrame:
+        """The master as (reg_no, h_code)."""
         return master_as_stations(self.station_master())
 
     def area_codes(self) -> DataFrame:
+        """The administrative area codes."""
         return read_area_codes(self.spark, self.path("area_codes"))
 
     def fuel_txn(self) -> DataFrame:
+        """The card-approval feed."""
         return read_fuel_txn(self.spark, self.path("fuel_txn"))

@@ -193,6 +193,7 @@ def pair_ledger(first: DataFrame, cancel_within: str = "31 days", watermark: str
 
 
 def start_pair_ledger(spark: SparkSession, first_path: str, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Append the visit ledger of the first-arrival table to ``out_path``."""
     ledger = pair_ledger(_read_table_stream(spark, first_path))
     return (
         ledger.writeStream.format("parquet")
