@@ -116,13 +116,36 @@ def top_regular_stations_by_district(profile: DataFrame, k: int = 3) -> DataFram
     )
 
 
-def station_rank_in_district(profile: DataFrame) -> DataFrame:
-    """Sales rank (ties share a rank, gaps follow) and station count per district."""
+def station_rank_in_district(profile: DataFrame, buckets: int = 16) -> DataFrame:
+    """Sales rank (ties share a rank, gaps follow) and station count per district.
+
+    A large district is not ranked in one task: its stations are cut into
+    ``buckets`` ranges of ``app_amt`` by a per-district quantile sketch.
+    The bucket of an amount is the number of boundaries below it, which
+    never decreases as the amount grows, so every station in a higher
+    bucket sells strictly more. A station's rank is therefore the number of
+    stations in higher buckets plus its rank inside its own bucket, and each
+    window only holds one bucket of one district.
+    """
     rows = report_stations(profile).where(F.col("gungu_cd").isNotNull()).select("reg_no", "gungu_cd", "app_amt")
-    sizes = rows.groupBy("gungu_cd").agg(F.count("*").alias("n_in_district"))
-    w = Window.partitionBy("gungu_cd").orderBy(F.col("app_amt").desc())
-    ranked = rows.withColumn("sales_rank", F.rank().over(w).cast("int"))
-    return ranked.join(sizes, "gungu_cd").select("reg_no", "gungu_cd", "app_amt", "sales_rank", "n_in_district")
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = rows.groupBy("gungu_cd").agg(
+        F.count("*").alias("n_in_district"),
+        F.percentile_approx("app_amt", qs, 10000).alias("bounds"),
+    )
+    placed = rows.join(bounds, "gungu_cd").withColumn(
+        "bucket", F.size(F.filter("bounds", lambda b: b < F.col("app_amt")))
+    )
+    per_bucket = placed.groupBy("gungu_cd", "bucket").agg(F.count("*").alias("in_bucket"))
+    higher = Window.partitionBy("gungu_cd").orderBy(F.col("bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_bucket.withColumn("above", F.coalesce(F.sum("in_bucket").over(higher), F.lit(0)))
+    within = Window.partitionBy("gungu_cd", "bucket").orderBy(F.col("app_amt").desc())
+    ranked = placed.join(offsets.select("gungu_cd", "bucket", "above"), ["gungu_cd", "bucket"]).withColumn(
+        "sales_rank", (F.rank().over(within) + F.col("above")).cast("int")
+    )
+    return ranked.select("reg_no", "gungu_cd", "app_amt", "sales_rank", F.col("n_in_district").cast("bigint"))
 
 
 def member_main_station(facts: DataFrame) -> DataFrame:

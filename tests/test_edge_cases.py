@@ -151,3 +151,20 @@ def test_utc_calendar_parts_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(str(r["d"]), r["h"], r["w"]) for r in rows] == [("2027-01-09", 23, True), ("2027-01-11", 7, False)]
+
+
+def test_sales_rank_over_buckets_matches_a_plain_rank(spark):
+    import pandas as pd
+
+    from stationseg.plans.analytics import station_rank_in_district
+
+    # Made-up report rows: one large district with many ties and two small ones.
+    rows = [(f"{i:010d}", "11110", int((i * 7919) % 97) * 1000) for i in range(400)]
+    rows += [("0000009001", "22220", 5), ("0000009002", "22220", 5), ("0000009003", "33330", 1)]
+    prof = spark.createDataFrame(rows, "reg_no string, gungu_cd string, app_amt bigint")
+    got = station_rank_in_district(prof, buckets=8).toPandas().sort_values("reg_no").reset_index(drop=True)
+    want = pd.DataFrame(rows, columns=["reg_no", "gungu_cd", "app_amt"]).sort_values("reg_no").reset_index(drop=True)
+    want["sales_rank"] = want.groupby("gungu_cd")["app_amt"].rank(method="min", ascending=False).astype(int)
+    want["n_in_district"] = want.groupby("gungu_cd")["reg_no"].transform("count")
+    assert got["sales_rank"].tolist() == want["sales_rank"].tolist()
+    assert got["n_in_district"].tolist() == want["n_in_district"].tolist()
