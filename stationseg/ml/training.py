@@ -48,6 +48,9 @@ class TrainParams:
     forest_seed: int = 1
     split_seed: int = feat.SPLIT_SEED
     loyalty: str = "member"
+    # Cache each row's tree node between levels instead of shipping the
+    # trees to the executors at every level; faster for deep trees.
+    cache_node_ids: bool = True
 
 
 @dataclass
@@ -162,6 +165,8 @@ def fit_forest(train: DataFrame, axis: Axis, params: TrainParams) -> RandomFores
         maxDepth=params.max_depth,
         maxBins=params.max_bins,
         seed=params.forest_seed,
+        cacheNodeIds=params.cache_node_ids,
+        checkpointInterval=10,
         featuresCol="vec",
         labelCol="label",
         probabilityCol="prob",
