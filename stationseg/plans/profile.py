@@ -32,13 +32,13 @@ from stationseg.session import cut_lineage
 class Benchmarks:
     """The all-station medians of the four shares and the station count behind them."""
 
-    n_stations: int
+    n_stations: int | None
     values: dict[str, float | None]
 
 
-def benchmarks(shares: DataFrame) -> Benchmarks:
-    """Exact median of each share over the stations in ``shares``."""
-    n, values = med.exact_medians(shares, [a.share for a in AXES])
+def benchmarks(shares: DataFrame, count_stations: bool = True) -> Benchmarks:
+    """Exact median of each share over the stations in ``shares`` (and their count, if asked)."""
+    n, values = med.exact_medians(shares, [a.share for a in AXES], count_rows=count_stations)
     return Benchmarks(n, {a.median: values[a.share] for a in AXES})
 
 
@@ -78,7 +78,7 @@ def assemble_profile(
 ) -> DataFrame:
     """Report rows from materialised station counts, the facts and the master."""
     shares = seg.segment_shares(counts)
-    b = benchmarks(shares)
+    b = benchmarks(shares, count_stations=False)
     coded = st.join_station_master(shares, stations)
     rows = st.join_station_sales(coded, st.station_sales(facts))
     rows = rows.withColumns(
