@@ -168,3 +168,13 @@ def test_sales_rank_over_buckets_matches_a_plain_rank(spark):
     want["n_in_district"] = want.groupby("gungu_cd")["reg_no"].transform("count")
     assert got["sales_rank"].tolist() == want["sales_rank"].tolist()
     assert got["n_in_district"].tolist() == want["n_in_district"].tolist()
+
+
+def test_no_query_with_expected_sql_runs_python_per_row(spark, sf0001):
+    from stationseg import catalog
+    from stationseg.sql import available
+
+    for name in available():
+        plan = _plan(getattr(catalog, name)(spark, sf0001))
+        for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert op not in plan, (name, op)
