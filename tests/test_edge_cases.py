@@ -178,3 +178,13 @@ def test_no_query_with_expected_sql_runs_python_per_row(spark, sf0001):
         plan = _plan(getattr(catalog, name)(spark, sf0001))
         for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert op not in plan, (name, op)
+
+
+def test_report_month_defaults_to_the_month_before_the_batch_date():
+    import datetime as dt
+
+    from stationseg.jobs import previous_month
+
+    assert previous_month(dt.date(2027, 1, 10)) == "202612"
+    assert previous_month(dt.date(2020, 12, 1)) == "202011"
+    assert previous_month(dt.date(2024, 3, 31)) == "202402"
