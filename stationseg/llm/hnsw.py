@@ -21,7 +21,7 @@ from stationseg.llm.vector_dedup import usable
 SHARD_ROWS = 8192
 QUERY_ROWS = 512
 LINKS = 12  # per node and layer; twice as many in the lowest
-BUILD_WIDTH, SEARCH_WIDTH = 48, 96
+BUILD_WIDTH, SEARCH_WIDTH = 48, 256
 
 
 class Graph:

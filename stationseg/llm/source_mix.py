@@ -64,19 +64,20 @@ def mix(docs: DataFrame, keep: list[str], weights: list[float], share: float = 1
     targets = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     # Only the range in which a source's rest runs out is ranked by document.
     up_to = Window.partitionBy("source").orderBy("key_range")
-    sums = by_range.withColumn("until", F.sum("range_size").over(up_to))
-    last = sums.join(targets, sums.source.eqNullSafe(targets.source)).where("rest > 0 AND until - range_size < rest AND until >= rest")
-    last = last.select(sums.source, "key_range", (F.col("rest") - F.col("until") + F.col("range_size")).alias("room"))
-    inside = drawn.join(last, drawn.source.eqNullSafe(last.source) & (drawn.key_range == last.key_range)).select(drawn.source, "size", "key", "room")
+    plan = targets.withColumnRenamed("source", "of")
+    sums = by_range.withColumn("until", F.sum("range_size").over(up_to)).withColumnRenamed("key_range", "last_range")
+    last = sums.join(plan, F.col("source").eqNullSafe(F.col("of"))).where("rest > 0 AND until - range_size < rest AND until >= rest")
+    last = last.select("of", "last_range", (F.col("rest") - F.col("until") + F.col("range_size")).alias("room"))
+    inside = drawn.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("key_range") == F.col("last_range"))).select("source", "size", "key", "room")
     ahead = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     # The first document that would leave the sum further from the target than before.
     over = F.coalesce(F.sum("size").over(ahead), F.lit(0)) + F.col("size") / 2 > F.col("room")
     ends = inside.withColumn("over", over).groupBy("source").agg(F.min(F.when(F.col("over"), F.col("key"))).alias("stop"), F.max("key").alias("final"))
-    plan = targets.join(ends, targets.source.eqNullSafe(ends.source), "left").select(targets.source.alias("of"), "source_size", "target", "epochs", "rest", "stop", "final")
+    plan = plan.join(ends, F.col("of").eqNullSafe(F.col("source")), "left").drop("source")
 
     row = F.struct(*[F.col(c) for c in keep])
     rows = docs.select(row.alias("row"), "source", size.alias("size"), key.alias("key"))
-    joined = rows.join(plan, rows.source.eqNullSafe(plan.of))
+    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
     chosen = F.when(F.col("stop").isNotNull(), F.col("key") < F.col("stop")).otherwise(F.col("key") <= F.col("final"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("int")).otherwise(0)
     return joined.select("row.*", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).cast("long").alias("taken"))
