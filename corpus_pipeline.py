@@ -40,7 +40,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source up to its target; a document stands once for every time it is taken."""
-    labelled = docs.join(quality_weights(spark, data_dir), "doc_id", "left")
+    labelled = docs.withColumn("size", source_mix.word_count("text")).join(quality_weights(spark, data_dir), "doc_id", "left")
     mixed = source_mix.mix(labelled, docs.columns, [3, 1, 2], quality=F.col("weight"))
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 

@@ -42,7 +42,7 @@ def single_tokens(model: bytes) -> list[str]:
 
 def _count_batches(batches: Iterator[pa.RecordBatch], model: bytes, singles: list[str]) -> Iterator[pa.RecordBatch]:
     library = SentencePieceProcessor(model_proto=model)
-    whole = dict.fromkeys(singles, 1)
+    whole = dict.fromkeys([*singles, ""], 1)  # the last is a single space at the end of a text
     counts = dict(whole)  # by pre-token, without its first space
     for block, texts in text_blocks(batches):
         rows = []

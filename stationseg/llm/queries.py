@@ -70,7 +70,7 @@ def quality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mixture of the sources takes."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", source_mix.word_count("text").alias("size"))
     labelled = docs.join(quality_weights(spark, data_dir), "doc_id", "left")
     mixed = source_mix.mix(labelled, ["doc_id"], [3, 1, 2], quality=F.col("weight"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")

@@ -41,20 +41,25 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     return rows.select("source", "source_size", target.alias("target"))
 
 
+def word_count(text: str) -> Column:
+    """Number of words; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix(docs: DataFrame, keep: list[str], weights: list[float], share: float = 1.5, most: float = 2.0, quality: Column | None = None, seed: int = 17) -> DataFrame:
     """The ``keep`` columns of each row, with what the mix takes of it.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. Adds ``size`` (words; null
-    text: 0), ``source_size``, ``target``, ``copies`` (how often the mix holds the
+    ``docs`` has ``doc_id``, ``source`` and ``size`` (see ``word_count``; null: 0).
+    Adds ``size``, ``source_size``, ``target``, ``copies`` (how often the mix holds the
     document) and ``taken`` (``copies * size``). ``quality`` is a positive weight:
     twice the weight doubles the chance to come early; null or none weighs 1.
     Draws depend on ``doc_id`` and ``seed`` only, so reruns agree; repeated rows are
-    drawn together, and may pass a target by their size. Texts are not shuffled: a
-    first pass over ids and sizes finds each source's last key, a second applies it.
+    drawn together, and may pass a target by their size. A first pass over ids and
+    sizes finds each source's last key, a second applies it.
     """
     quality = F.lit(1.0) if quality is None else F.coalesce(quality.cast("double"), F.lit(1.0))
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    size = F.coalesce("size", F.lit(0)).cast("long")
     key = F.struct((-F.log(even) / quality).alias("draw"), F.col("doc_id").alias("id"))
     drawn = docs.select("source", size.alias("size"), key.alias("key")).withColumn("key_range", F.floor((1 - F.exp(-F.col("key.draw"))) * KEY_RANGES))
 
