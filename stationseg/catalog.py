@@ -66,7 +66,7 @@ def station_profile(spark: SparkSession, data_dir: str, month: str = REPORT_MONT
 
 def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of repeat visitors (6+ visits) buying 8 to 80 litres per visit, all 16 columns."""
-    return seg.filter_eligible(_t(spark, data_dir).member_station())
+    return seg.filter_eligible(_t(spark, data_dir).member_station(nan_as_null=False))
 
 
 def member_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:

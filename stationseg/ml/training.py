@@ -66,16 +66,18 @@ class AxisModel:
     labelled: DataFrame = field(repr=False)
 
 
+#: Fact rows whose training rows share a partition.
+FACTS_PER_PARTITION = 16_000
+
+
 def prepare(facts: DataFrame, params: TrainParams = TrainParams()) -> DataFrame:
     """Scaled, assembled rows of all axes with the hold-out flag, materialised and cached."""
     rows = seg.segment_rows(facts, loyalty=params.loyalty)
     assembled = feat.assemble_features(rows)
     scaled = feat.minmax_scale(assembled).withColumn("is_test", feat.is_test(params.split_seed))
-    # Spread the rows over every core (k-means and the forest run one task
-    # per partition, and a small upstream shuffle may have been coalesced),
-    # in a layout fixed by the row keys: k-means|| samples rows in partition
-    # order, so the same input and seed then give the same model.
-    parts = max(scaled.sparkSession.sparkContext.defaultParallelism, 1)
+    # k-means|| samples rows in partition order. A layout set by the row keys and
+    # the size of the input gives the same model on any number of cores.
+    parts = facts.count() // FACTS_PER_PARTITION + 1
     keys = ["axis", "reg_no", "member_no"]
     laid_out = scaled.repartition(parts, *keys).sortWithinPartitions(*keys, "features")
     return cut_lineage(laid_out).persist()
@@ -219,24 +221,16 @@ def holdout_scores(model: AxisModel) -> DataFrame:
 
 def confusion_counts(scored: DataFrame, axis_col: str = "axis", actual: str = "label", p: str = "p",
                      cut: float = PROBABILITY_CUT) -> DataFrame:
-    """All four (actual, predicted) cells per axis, 0 for empty ones; predicted is p > cut."""
-    counted = scored.groupBy(axis_col).agg(
-        *[
-            F.count(F.when((F.col(actual) == a) & (threshold(p, cut, inclusive=False) == q), 1)).alias(f"c{a}{q}")
-            for a in (0, 1)
-            for q in (0, 1)
-        ]
-    )
-    cells = F.array(
-        *[
-            F.struct(F.lit(a).alias("actual"), F.lit(q).alias("predicted"), F.col(f"c{a}{q}").alias("n"))
-            for a in (0, 1)
-            for q in (0, 1)
-        ]
-    )
-    return counted.select(F.col(axis_col).alias("axis"), F.explode(cells).alias("c")).select(
-        "axis",
-        F.col("c.actual").cast("int").alias("actual"),
-        F.col("c.predicted").cast("int").alias("predicted"),
-        F.col("c.n").cast("bigint").alias("n"),
+    """All four (actual, predicted) cells of every axis, 0 for empty ones; predicted is p > cut."""
+    cells = F.array(*[
+        F.struct(F.lit(a.name).alias("axis"), F.lit(label).alias("actual"), F.lit(flag).alias("predicted"))
+        for a in AXES for label in (0, 1) for flag in (0, 1)
+    ])
+    grid = scored.sparkSession.range(1).select(F.inline(cells))
+    counted = scored.select(
+        F.col(axis_col).alias("axis"), F.col(actual).cast("int").alias("actual"),
+        threshold(p, cut, inclusive=False).cast("int").alias("predicted"),
+    ).groupBy("axis", "actual", "predicted").agg(F.count("*").alias("n"))
+    return grid.join(counted, ["axis", "actual", "predicted"], "left").select(
+        "axis", "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TEN_DIGITS = "^[0-9]{10}$"
+TEN_DIGITS = r"^[0-9]{10}\z"
 EDGE_SPACE = "^\\s|\\s$"
 
 
@@ -31,9 +31,7 @@ class Validation:
 def _report(df: DataFrame, row_checks: dict[str, Column], repeat_counts: dict[str, DataFrame]) -> DataFrame:
     """Stack row-check counts and repeat counts into (check_name, n_rows)."""
     counted = df.agg(*[F.count(F.when(c, 1)).alias(n) for n, c in row_checks.items()])
-    parts = [
-        counted.select(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("n_rows")) for n in row_checks
-    ]
+    parts = [stacked(counted, list(row_checks))]
     for name, extra in repeat_counts.items():
         parts.append(
             extra.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n_rows")).select(
@@ -46,6 +44,12 @@ def _report(df: DataFrame, row_checks: dict[str, Column], repeat_counts: dict[st
     return out
 
 
+def stacked(counts: DataFrame, names: list[str]) -> DataFrame:
+    """One row of counts as (check_name, n_rows) rows, from a single pass over the input."""
+    each = [F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("n_rows")) for n in names]
+    return counts.select(F.inline(F.array(*each)))
+
+
 def repeats(df: DataFrame, keys: list[str]) -> DataFrame:
     """Groups of ``keys`` with their row count (NULL and NaN compare equal)."""
     return df.groupBy(*keys).agg(F.count("*").alias("c"))
@@ -94,10 +98,13 @@ def validate_station_master(master: DataFrame) -> Validation:
         "repeated_row": repeats(master, master.columns),
         "repeated_key": repeats(master, ["dbr_reg_no"]),
     }
-    failing = F.array(*[F.when(c, F.lit(n)) for n, c in checks.items()])
-    quarantine = (
-        master.withColumn("check_name", F.explode(F.array_compact(failing)))
-    )
+    # Of equal rows, and of rows with one key, the first stays and the others fail.
+    nth_row = F.row_number().over(Window.partitionBy(*master.columns).orderBy(F.lit(1)))
+    nth_key = F.row_number().over(Window.partitionBy("dbr_reg_no").orderBy(F.desc("upd_dttm")))
+    numbered = master.withColumn("nth_row", nth_row).withColumn("nth_key", nth_key)
+    failed = checks | {"repeated_row": F.col("nth_row") > 1, "repeated_key": F.col("nth_key") > 1}
+    failing = F.array(*[F.when(c, F.lit(n)) for n, c in failed.items()])
+    quarantine = numbered.withColumn("check_name", F.explode(F.array_compact(failing))).drop("nth_row", "nth_key")
     ok = F.lit(True)
     for c in checks.values():
         ok = ok & ~c

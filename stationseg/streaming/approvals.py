@@ -13,10 +13,12 @@ stopped and restarted without emitting a row twice or losing one:
   station (event-time watermark on ``txn_ts``), cancellations netted in
   their own hour, late rows (arrived more than two hours after the
   payment) left out and written to a side table instead.
-* ``start_pair_ledger``: first arrivals to a ledger of visit deltas per
-  (station, member): +1 for an approval, and -1 with the approval's own
-  figures when a cancellation for it arrives (a stream-stream join, state
-  bounded by a time range). Summing the ledger gives running counts.
+* ``start_pair_ledger``: first arrivals to a ledger of approvals and
+  cancellations, keyed by approval. Reading it nets the cancellations and
+  gives running counts per (station, member).
+
+Rows that arrive later than the watermark allows go to an overflow table
+(``start_overflow``); ``overflow_arrivals`` gives what the main table lacks.
 
 The first-arrival table grows in bands of event time (each micro-batch
 emits the transactions whose ``txn_ts`` the watermark has just passed), so
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationseg import schemas
-from stationseg.streaming.feed import LATE_AFTER, delay_seconds, is_late, utc_date, utc_hour, utc_weekend
+from stationseg.streaming.feed import LATE_AFTER, delay_seconds, first_arrivals, is_late, utc_date, utc_hour, utc_weekend
 
 FEED_COLUMNS = [f.name for f in schemas.FUEL_TXN.fields]
 
@@ -44,7 +46,11 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return r.parquet(path)
 
 
-def first_arrivals_stream(feed: DataFrame, max_delay: str = "3 days") -> DataFrame:
+#: Event time for which copies of a transaction are awaited.
+MAX_DELAY = "3 days"
+
+
+def first_arrivals_stream(feed: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
     """One row per txn_id, the earliest copy, emitted once its event time is ``max_delay`` old.
 
     Copies of a transaction share ``txn_ts``, so grouping by (txn_id,
@@ -52,8 +58,7 @@ def first_arrivals_stream(feed: DataFrame, max_delay: str = "3 days") -> DataFra
     in one group until the watermark passes, then emits the copy with the
     smallest ``recv_ts`` exactly once and drops the state. The result does
     not depend on how the feed is cut into micro-batches. ``max_delay``
-    must exceed the longest arrival delay of the feed (payments arrive up
-    to two days late); rows later than that would be dropped.
+    bounds the state; rows that come later are in the overflow table.
     """
     cols = [f.name for f in schemas.FUEL_TXN.fields]
     return (
@@ -73,6 +78,21 @@ def start_dedupe(spark: SparkSession, feed_path: str, out_path: str, checkpoint:
     return w.start(out_path)
 
 
+def start_overflow(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
+                   max_delay: str = MAX_DELAY) -> StreamingQuery:
+    """Append the rows that ``start_dedupe`` may drop as too late, with an hour's margin, to ``out_path``."""
+    late = F.col("recv_ts") > F.col("txn_ts") + F.expr(f"INTERVAL {max_delay}") - F.expr("INTERVAL 1 hour")
+    return (
+        read_feed(spark, feed_path).where(late).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(out_path)
+    )
+
+
+def overflow_arrivals(first: DataFrame, overflow: DataFrame) -> DataFrame:
+    """First arrivals among the overflow rows whose transactions the main table lacks."""
+    return first_arrivals(overflow).join(first.select("txn_id"), "txn_id", "left_anti").select(*FEED_COLUMNS)
+
+
 def hourly_sales(first: DataFrame, watermark: str = LATE_AFTER, late_after: str = LATE_AFTER) -> DataFrame:
     """Closed UTC-hour windows per station of non-late first arrivals, cancellations netted."""
     on_time = first.where(~is_late(late_after))
@@ -149,47 +169,14 @@ def _visit_terms(prefix: str = "") -> list:
     ]
 
 
-def pair_ledger(first: DataFrame, cancel_within: str = "31 days", watermark: str = "1 hour") -> DataFrame:
-    """Visit deltas per (station, member): +1 per approval, -1 when its cancellation arrives.
-
-    The cancellation is joined to its approval (a stream-stream inner join
-    on the approval id), so the -1 carries the approval's own hour and day.
-    Cancellations of approvals from before the feed find no partner and
-    change nothing. Join state is kept for ``cancel_within`` of event time.
+def pair_ledger(first: DataFrame) -> DataFrame:
+    """Approvals and cancellations as rows of one table, keyed by the approval's id.
 
-    The input is the first-arrival table, which grows in bands of event
-    time (``txn_ts``), so the watermark and the join's time range are on
-    ``txn_ts``: a row that arrived late is still ahead of the watermark
-    when its band is emitted.
+    Nothing is matched here, so a cancellation may come at any time.
     """
-    w = first.withWatermark("txn_ts", watermark)
-    approvals = w.where(F.col("apprv_cd") == "A")
-    cancels = w.where(F.col("apprv_cd") == "C")
-    plus = approvals.select(
-        "txn_id", "reg_no", "member_no", F.lit(1).alias("sign"), *_visit_terms(), F.col("txn_ts").alias("event_ts")
-    )
-    a = approvals.select(
-        F.col("txn_id").alias("a_txn_id"),
-        F.col("reg_no").alias("a_reg_no"),
-        F.col("member_no").alias("a_member_no"),
-        F.col("txn_ts").alias("a_txn_ts"),
-        F.col("amount").alias("a_amount"),
-        F.col("litres").alias("a_litres"),
-    )
-    c = cancels.select(F.col("orig_txn_id").alias("c_orig"), F.col("txn_ts").alias("c_txn_ts"))
-    cond = F.expr(
-        f"c_orig = a_txn_id AND c_txn_ts >= a_txn_ts - INTERVAL {cancel_within} "
-        f"AND c_txn_ts <= a_txn_ts + INTERVAL {cancel_within}"
-    )
-    minus = c.join(a, cond, "inner").select(
-        F.col("a_txn_id").alias("txn_id"),
-        F.col("a_reg_no").alias("reg_no"),
-        F.col("a_member_no").alias("member_no"),
-        F.lit(-1).alias("sign"),
-        *_visit_terms("a_"),
-        F.col("c_txn_ts").alias("event_ts"),
-    )
-    return plus.unionByName(minus)
+    cancels = F.col("apprv_cd") == "C"
+    return first.select(F.when(cancels, F.col("orig_txn_id")).otherwise(F.col("txn_id")).alias("approval_id"),
+                        cancels.alias("cancels"), "reg_no", "member_no", *_visit_terms())
 
 
 def start_pair_ledger(spark: SparkSession, first_path: str, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -205,14 +192,20 @@ def start_pair_ledger(spark: SparkSession, first_path: str, out_path: str, check
 
 
 def pair_visit_counts(ledger: DataFrame) -> DataFrame:
-    """Current month-to-date counts per (station, member) from the ledger, in fact-table terms."""
-    s = F.col("sign")
-    g = ledger.where(F.col("member_no").isNotNull()).groupBy("reg_no", "member_no").agg(
-        F.sum(s).cast("bigint").alias("app_cnt"),
-        F.coalesce(F.sum(s * F.col("amount")), F.lit(0)).cast("bigint").alias("app_amt"),
-        F.sum(s * F.col("litres")).alias("oil_amt"),
-        F.sum(s * F.col("commute")).cast("bigint").alias("commute"),
-        F.sum(s * F.col("weekend")).cast("bigint").alias("weekend"),
+    """Current month-to-date counts per (station, member) from the ledger, in fact-table terms.
+
+    An approval counts unless a cancellation names it, however often. Cancellations
+    of approvals from before the feed change nothing.
+    """
+    figures = ["reg_no", "member_no", "amount", "litres", "commute", "weekend"]
+    visit = F.max(F.when(~F.col("cancels"), F.struct(*figures))).alias("visit")
+    kept = ledger.where("approval_id IS NOT NULL").groupBy("approval_id").agg(visit, F.max("cancels").alias("cancelled"))
+    g = kept.where("NOT cancelled AND visit.member_no IS NOT NULL").select("visit.*").groupBy("reg_no", "member_no").agg(
+        F.count("*").alias("app_cnt"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("app_amt"),
+        F.sum("litres").alias("oil_amt"),
+        F.sum("commute").cast("bigint").alias("commute"),
+        F.sum("weekend").cast("bigint").alias("weekend"),
     )
     return g.where(F.col("app_cnt") > 0).select(
         "reg_no", "member_no", "app_cnt", "app_amt", "oil_amt", "commute",
@@ -220,11 +213,11 @@ def pair_visit_counts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def run_to_end(queries: list[StreamingQuery] | StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for available-now queries to finish, re-raising a query's failure."""
+def run_to_end(queries: list[StreamingQuery] | StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for available-now queries to finish (by default without a limit), re-raising a query's failure."""
     qs = queries if isinstance(queries, list) else [queries]
     for q in qs:
-        q.awaitTermination(timeout_s)
+        q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
         if q.isActive:

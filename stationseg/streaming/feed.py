@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationseg.operators.quality import Validation
+from stationseg.operators.quality import Validation, stacked
 
 PRODUCTS = ["GSL", "DSL", "LPG", "KRS", "PGS"]  # gasoline, diesel, LPG, kerosene, premium gasoline
 LATE_AFTER = "2 hours"
@@ -118,12 +118,7 @@ def validate_fuel_txn(txn: DataFrame, late_after: str = LATE_AFTER) -> Validatio
     repeated = txn.groupBy("txn_id").agg(F.count("*").alias("c")).agg(
         F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n_rows")
     )
-    parts = [repeated.select(F.lit("repeated_txn").alias("check_name"), "n_rows")] + [
-        counted.select(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("n_rows")) for n in checks
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = repeated.select(F.lit("repeated_txn").alias("check_name"), "n_rows").unionByName(stacked(counted, list(checks)))
     bad = checks["null_amount"] | checks["zero_litres"] | checks["orphan_cancel"]
     quarantine = matched.where(bad).drop("has_approval")
     passed = matched.where(~bad).drop("has_approval")
