@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationseg.llm.arrow import byte_blocks
-from stationseg.llm.links import blocks, components, per_block, stored
+from stationseg.llm.links import blocks, components, local_roots, per_block, stored
 
 #: Ratio of the largest to the smallest size in a size class; over 1 / similarity.
 CLASS_RATIO = 1.4
-#: Documents compared in one block.
-BLOCK_ROWS = 4096
+#: Documents in one part of a family; two parts are compared at a time.
+BLOCK_ROWS = 2048
+#: N-grams multiplied at a time.
+BLOCK_COLUMNS = 2048
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -58,19 +60,19 @@ class Shingler:
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def _size_classes(threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Largest size, most differing n-grams of a linked pair, and column blocks of each class."""
+def _size_classes(threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Largest size and number of column blocks of each size class."""
     tops = [1]
     while tops[-1] < 1 << 40:
         tops.append(max(tops[-1] + 1, int(tops[-1] * CLASS_RATIO)))
     differ = np.floor(2 * np.array(tops) * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
     # Spare blocks make up for those that hold no n-gram of a document.
-    return np.array(tops), differ, differ + 5 + 3 * differ // 20
+    return np.array(tops), differ + 5 + 3 * differ // 20
 
 
-def _column_blocks(sets: list[np.ndarray], classes: np.ndarray, tables: tuple) -> tuple[np.ndarray, np.ndarray]:
+def _column_blocks(sets: list[np.ndarray], classes: np.ndarray, tables: tuple, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each set's part in each column block of its size class, and the set's index."""
-    _, differ, counts = tables
+    tops, counts = tables
     m = counts[classes]
     base = np.cumsum(m) - m
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -83,13 +85,24 @@ def _column_blocks(sets: list[np.ndarray], classes: np.ndarray, tables: tuple) -
     high = np.bincount(at, (mixed >> np.uint64(32)).astype(np.float64), total)
     owner = np.repeat(np.arange(len(sets)), m)
     place = np.arange(total) - np.repeat(base, m)
-    empty = np.bincount(at, minlength=total) == 0
-    # Empty blocks count only where so many are empty that no other may agree.
-    many = np.bincount(owner[empty], minlength=len(sets)) >= m - differ[classes]
+    held = np.bincount(at, minlength=total)
+    empty = held == 0
+    # Empty blocks count only where so many are empty that no other may agree
+    # with a linked set, which is at most 1 / threshold times as large.
+    differ = np.floor((sizes + np.minimum(tops[classes], sizes / threshold)) * (1 - threshold) / (1 + threshold) + 1e-9)
+    agree = m - differ - np.bincount(owner[empty], minlength=len(sets))
+    many = agree <= 0
     use = ~empty | many[owner]
     seed = (classes[owner] * 1_000_003 + place).astype(np.uint64)
     code = _mix(_mix(_mix(seed * MIX_A) + low.astype(np.uint64)) * MIX_A + high.astype(np.uint64))
-    return code[use], owner[use]
+    code, owner, held = code[use], owner[use], held[use]
+    # Linked sets agree in at least ``agree`` blocks that hold n-grams. One of them is
+    # enough, so each set leaves out its poorest blocks, which unrelated texts share most.
+    # Equal blocks rank alike by size and code, so both sets keep the same one.
+    order = np.lexsort((code, held, owner))
+    rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+    kept = order[rank >= agree[owner[order]] - 1]
+    return code[kept], owner[kept]
 
 
 FOUND = "kind string, id long, other long"
@@ -124,7 +137,7 @@ def _deal(batches: Iterator[pa.RecordBatch], n: int, threshold: float, buckets:
             # The smaller of two similar sets also appears in the class of the larger.
             high = np.searchsorted(tables[0], np.floor(sizes / threshold + 1e-9))
             over = np.flatnonzero(high > low)
-            codes, owner = _column_blocks(own + [own[k] for k in over], np.concatenate([low, high[over]]), tables)
+            codes, owner = _column_blocks(own + [own[k] for k in over], np.concatenate([low, high[over]]), tables, threshold)
             who = np.array([ids[k] for k in fresh] + [ids[fresh[k]] for k in over], np.int64)[owner]
             bucket = (codes % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
@@ -161,39 +174,29 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([*block.columns[:-1], pa.array([shingler(t).tobytes() for t in texts], pa.binary())], [*block.schema.names[:-1], "grams"])
 
 
-def _linked(block: pa.Table, threshold: float) -> pa.RecordBatch | None:
-    """Links that join the documents of a row block into the same groups as all its links.
+def _linked(block: pa.Table, threshold: float) -> pa.RecordBatch:
+    """Each document of a row block with the first one that its links reach.
 
-    Takes a document at a time and multiplies its row with the rows that no group
-    has yet; a document that joins a group is compared with the rest in its turn.
+    The product of the block's matrix with itself is accumulated over blocks of
+    columns; n-grams of a single document add nothing to it and are left out.
     """
     ids = block["id"].to_numpy()
     sets = [np.frombuffer(g, np.uint64) for g in block["grams"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
-    left = np.argsort(-sizes, kind="stable")
-    links = []
-    columns, entries = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    while len(left):
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            row = queue.pop()
-            near = left[(sizes[left] >= threshold * sizes[row] - 1e-9) & (sizes[left] * threshold <= sizes[row] + 1e-9)]
-            if not len(near):
-                continue
-            there = np.zeros(len(columns), np.int64)
-            there[entries[starts[row]:starts[row] + sizes[row]]] = 1
-            at = np.concatenate([entries[starts[k]:starts[k] + sizes[k]] for k in near])
-            overlap = np.add.reduceat(there[at], np.cumsum(sizes[near]) - sizes[near])
-            percent = round(threshold * 100)
-            hit = near[100 * overlap >= percent * (sizes[near] + sizes[row] - overlap)]
-            links += [(ids[k], ids[row]) for k in hit]
-            queue += hit.tolist()
-            left = left[~np.isin(left, hit)]
-    if not links:
-        return None
-    pairs = np.array(links, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["id", "other"])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = np.repeat(np.arange(len(ids)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+        i, j = np.searchsorted(column, [start, start + BLOCK_COLUMNS])
+        part = np.zeros((len(ids), int(column[j - 1]) - start + 1), np.float32)
+        part[row[i:j], column[i:j] - start] = 1
+        overlap += part @ part.T
+    percent = round(threshold * 100)
+    a, b = np.nonzero((100 + percent) * overlap >= percent * (sizes[:, None] + sizes).astype(np.float32))
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[local_roots(len(ids), a, b)])], ["id", "other"])
 
 
 def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id: str = "doc_id", text: str = "text") -> DataFrame:
