@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationseg.llm import bpe, hnsw, host_trust, lattice_lm, piece_counts, ppm_language, pseudonyms, shingle_join, source_mix, vector_dedup
+from stationseg.llm.links import stored
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,7 +72,8 @@ def quality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mixture of the sources takes."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", source_mix.word_count("text").alias("size"))
-    labelled = docs.join(quality_weights(spark, data_dir), "doc_id", "left")
+    # Stored, so that the texts are read once for their sizes.
+    labelled = stored(docs.join(quality_weights(spark, data_dir), "doc_id", "left"))
     mixed = source_mix.mix(labelled, ["doc_id"], [3, 1, 2], quality=F.col("weight"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 

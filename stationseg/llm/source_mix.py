@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationseg.llm.links import stored
+
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Key ranges whose sizes are summed before documents are ranked inside one.
@@ -63,7 +65,7 @@ def mix(docs: DataFrame, keep: list[str], weights: list[float], share: float = 1
     key = F.struct((-F.log(even) / quality).alias("draw"), F.col("doc_id").alias("id"))
     drawn = docs.select("source", size.alias("size"), key.alias("key")).withColumn("key_range", F.floor((1 - F.exp(-F.col("key.draw"))) * KEY_RANGES))
 
-    by_range = drawn.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
+    by_range = stored(drawn.groupBy("source", "key_range").agg(F.sum("size").alias("range_size")))
     targets = source_targets(by_range.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, share, most)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     targets = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
@@ -73,12 +75,13 @@ def mix(docs: DataFrame, keep: list[str], weights: list[float], share: float = 1
     sums = by_range.withColumn("until", F.sum("range_size").over(up_to)).withColumnRenamed("key_range", "last_range")
     last = sums.join(plan, F.col("source").eqNullSafe(F.col("of"))).where("rest > 0 AND until - range_size < rest AND until >= rest")
     last = last.select("of", "last_range", (F.col("rest") - F.col("until") + F.col("range_size")).alias("room"))
-    inside = drawn.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("key_range") == F.col("last_range"))).select("source", "size", "key", "room")
+    # Stored tables have known sizes: Spark broadcasts them if they are small, and splits hot sources if not.
+    inside = drawn.join(stored(last), F.col("source").eqNullSafe(F.col("of")) & (F.col("key_range") == F.col("last_range"))).select("source", "size", "key", "room")
     ahead = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     # The first document that would leave the sum further from the target than before.
     over = F.coalesce(F.sum("size").over(ahead), F.lit(0)) + F.col("size") / 2 > F.col("room")
     ends = inside.withColumn("over", over).groupBy("source").agg(F.min(F.when(F.col("over"), F.col("key"))).alias("stop"), F.max("key").alias("final"))
-    plan = plan.join(ends, F.col("of").eqNullSafe(F.col("source")), "left").drop("source")
+    plan = stored(plan.join(ends, F.col("of").eqNullSafe(F.col("source")), "left").drop("source"))
 
     row = F.struct(*[F.col(c) for c in keep])
     rows = docs.select(row.alias("row"), "source", size.alias("size"), key.alias("key"))
