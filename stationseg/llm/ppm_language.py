@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from stationseg.llm.arrow import replace_last, text_blocks
+from stationseg.llm.links import stored
 
 ORDER = 4  # longest context, in bytes
 UNKNOWN = "und"
@@ -126,8 +127,12 @@ def train(docs: DataFrame, use: Column | None = None, docs_per_language: int = 3
     """
     rows = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.length("text") <= longest))
     rows = (rows.where(use) if use is not None else rows).select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language)
+    # Of a large language only about twice the rows wanted are ranked, so it never meets in one task.
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 0.5) / float(1 << 53)
+    counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n")))
+    few = rows.select("doc_id", "lang", draw.alias("draw")).join(counts, "lang").where(F.col("draw") * F.col("n") <= 2 * docs_per_language + 50)
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    chosen = few.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language)
     ids = [r.doc_id for r in chosen.select("doc_id").collect() if r.doc_id is not None]
     samples: dict[str, list[str]] = {}
     for r in rows.where(F.col("doc_id").isin(ids)).select("lang", "text").toLocalIterator():
