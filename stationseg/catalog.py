@@ -27,7 +27,7 @@ from stationseg.plans import profile as pf
 from stationseg.plans import report_parts as rp
 from stationseg.schemas import AXES, AXIS_BY_NAME
 from stationseg.operators.medians import approx_medians
-from stationseg.session import checkpoint_root, run_concurrently, work_dir
+from stationseg.session import run_concurrently, work_dir
 from stationseg.sources.sinks import read_confusion_csv, write_confusion_csv
 from stationseg.sources.tables import Tables
 
@@ -512,11 +512,6 @@ def segment_drift_between_model_months(spark: SparkSession, data_dir: str) -> Da
     return segment_drift(spark, _t(spark, data_dir), (a["root"], a["month"]), (b["root"], b["month"]))
 
 
-def workspace(spark: SparkSession) -> str:
-    """The shared folder jobs write under."""
-    return checkpoint_root(spark)
-
-
 # --- the card-approval feed ---------------------------------------------------
 
 

@@ -92,18 +92,8 @@ STATION_PROFILE_COLUMNS = [
     ("weekend_std_rto", T.DoubleType()),
     ("regular_std_rto", T.DoubleType()),
 ]
-STATION_PROFILE = T.StructType([T.StructField(n, t, True) for n, t in STATION_PROFILE_COLUMNS])
 STATION_PROFILE_NAMES = [n for n, _ in STATION_PROFILE_COLUMNS]
 
-CONFUSION = T.StructType(
-    [
-        T.StructField("axis", T.StringType(), False),
-        T.StructField("actual", T.IntegerType(), False),
-        T.StructField("predicted", T.IntegerType(), False),
-        T.StructField("n", T.LongType(), False),
-    ]
-)
-
 
 @dataclass(frozen=True)
 class Axis:
