@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stationseg.llm.arrow import text_blocks
+from stationseg.llm.arrow import byte_blocks
 from stationseg.llm.links import stored
 
 MARK = "▁"
@@ -28,13 +29,17 @@ HELD_WORDS = 400_000
 #: Words with at least this share of all tokens are scored in every task; there are
 #: at most 1 / COMMON_SHARE of them, whatever the corpus. The rest are joined.
 COMMON_SHARE = 1e-5
-_LOWER = {c: c + 32 for c in range(65, 91)}
-_SPACES = str.maketrans("\t\n\x0b\x0c\r", "     ")
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def words_of(text: str) -> list[str]:
+def words_of(text: bytes) -> list[bytes]:
     """Runs of anything but ASCII white space, with A-Z lower-cased."""
-    return [w for w in text.translate(_LOWER).translate(_SPACES).split(" ") if w]
+    return text.translate(_LOWER).split()
+
+
+def _readable(words: pa.Array) -> list[str]:
+    """Words as text; bytes that are not UTF-8 become U+FFFD."""
+    return [w.decode("utf-8", "replace") for w in words.to_pylist()]
 
 
 class Lattice:
@@ -65,20 +70,20 @@ class Lattice:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training counts of a task's words; a word outside the training texts counts 0."""
-    seen: Counter[str] = Counter()
+    seen: Counter[bytes] = Counter()
+    others: set[bytes] = set()
 
     def flush() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+        new = [w for w in others if w not in seen]
+        out = pa.RecordBatch.from_arrays([pa.array([*seen, *new], pa.binary()), pa.array([*seen.values(), *[0] * len(new)], pa.int64())], ["word", "n"])
         seen.clear()
+        others.clear()
         return out
 
-    for block, texts in text_blocks(batches):
+    for block, texts in byte_blocks(batches):
         for text, held_out in zip(texts, block.column("held_out").to_pylist()):
-            if held_out:
-                seen.update(dict.fromkeys(words_of(text), 0))
-            else:
-                seen.update(words_of(text))
-        if len(seen) > HELD_WORDS:
+            (others if held_out else seen).update(words_of(text))
+        if len(seen) + len(others) > HELD_WORDS:
             yield flush()
     yield flush()
 
@@ -87,7 +92,7 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[p
     library = SentencePieceProcessor(model_proto=model)
     total = np.zeros(library.vocab_size(), np.int64)
     for batch in batches:
-        ids = library.encode(batch.column("word").to_pylist(), num_threads=1)
+        ids = library.encode(_readable(batch.column("word")), num_threads=1)
         total += np.bincount(np.fromiter((i for x in ids for i in x), np.int64), minlength=len(total))
     at = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["piece", "n"])
@@ -95,21 +100,26 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[p
 
 def _score_words(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = [lattice(w) / math.log(10) for w in batch.column("word").to_pylist()]
+        scores = [lattice(w) / math.log(10) for w in _readable(batch.column("word"))]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "spelt"])
 
 
-def _score_texts(batches: Iterator[pa.RecordBatch], common: dict[str, tuple[float, float]]) -> Iterator[pa.RecordBatch]:
+def _score_texts(batches: Iterator[pa.RecordBatch], common: dict[bytes, tuple[float, float]]) -> Iterator[pa.RecordBatch]:
     """Sums over a text's common words, and the words that remain to be joined."""
     row = TaskContext.get().partitionId() << 33
-    for block, texts in text_blocks(batches):
-        sums, rest = [], []
-        for text in texts:
-            words = words_of(text)
-            found = [p for w in words if (p := common.get(w))]
-            rest.append([w for w in words if w not in common] if len(found) < len(words) else [])
-            sums.append((len(words), len(found), math.fsum(p[0] for p in found), math.fsum(p[1] for p in found)))
-        columns = [pa.array(range(row, row + len(texts)), pa.int64()), *(pa.array(c) for c in zip(*sums)), pa.array(rest, pa.list_(pa.string()))]
+    place = dict(zip(common, range(len(common))))
+    base, lm = np.array([*common.values(), (0.0, 0.0)]).T  # the last stands for all other words
+    for block, texts in byte_blocks(batches):
+        rows = [words_of(t) for t in texts]
+        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+        words = list(chain.from_iterable(rows))
+        at = np.fromiter(map(place.get, words, repeat(len(place))), np.int64, len(words))
+        owner = np.repeat(np.arange(len(rows)), lengths)
+        other = np.flatnonzero(at == len(place))
+        left = np.bincount(owner[other], minlength=len(rows))
+        rest = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left)], pa.int32()), pa.array([words[i] for i in other.tolist()], pa.binary()))
+        sums = [lengths, lengths - left, *(np.bincount(owner, cost[at], len(rows)) for cost in (base, lm))]
+        columns = [pa.array(range(row, row + len(texts)), pa.int64()), *map(pa.array, sums), rest]
         row += len(texts)
         yield pa.RecordBatch.from_arrays([*block.columns[:-1], *columns], [*block.schema.names[:-1], "row", "words", "known", "base", "lm", "rest"])
 
@@ -126,7 +136,7 @@ def score(docs: DataFrame, held_out: Column, vocabulary_path: str, keep: list[st
     with open(vocabulary_path, "rb") as f:
         model = f.read()
     rows = docs.select(*keep, F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("binary").alias("text_bytes"))
-    counted = rows.select("held_out", "text_bytes").mapInArrow(_count_words, "word string, n long")
+    counted = rows.select("held_out", "text_bytes").mapInArrow(_count_words, "word binary, n long")
     words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
     texts = rows.where(~F.col("held_out")).count()
     tokens, kinds, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
@@ -146,14 +156,14 @@ def score(docs: DataFrame, held_out: Column, vocabulary_path: str, keep: list[st
     new = (once + 1) / (tokens + 2)
     seen = lambda n: n / max(tokens, 1) * (1 - new)
     base = lambda n: F.log10((n + 1) / float(tokens + kinds + 1))
-    spelt = words.mapInArrow(lambda it: _score_words(it, lattice.value), "word string, n long, spelt double")
+    spelt = words.mapInArrow(lambda it: _score_words(it, lattice.value), "word binary, n long, spelt double")
     known = stored(spelt.select("word", "n", base(F.col("n")).alias("base"), F.log10(seen(F.col("n")) + new * F.pow(F.lit(10.0), "spelt")).alias("seen"), (F.col("spelt") + math.log10(new)).alias("new"))
                    .select("word", "n", "base", F.when(F.col("n") > 0, F.col("seen")).otherwise(F.col("new")).alias("lm")))
-    common = {r.word: (r.base, r.lm) for r in known.where(F.col("n") >= max(1.0, COMMON_SHARE * tokens)).collect()}
+    common = {bytes(r.word): (r.base, r.lm) for r in known.where(F.col("n") >= max(1.0, COMMON_SHARE * tokens)).collect()}
     common = spark.sparkContext.broadcast(common)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text_bytes").schema)
-    scored = stored(rows.mapInArrow(lambda it: _score_texts(it, common.value), f"{fields}, row long, words long, known long, base double, lm double, rest array<string>"))
+    scored = stored(rows.mapInArrow(lambda it: _score_texts(it, common.value), f"{fields}, row long, words long, known long, base double, lm double, rest array<binary>"))
     rest = scored.select("row", F.explode("rest").alias("word")).join(known, "word").groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("more"), F.sum("base").alias("more_base"), F.sum("lm").alias("more_lm"))
     end_base = math.log10((texts + 1) / (tokens + kinds + 1))
