@@ -23,18 +23,21 @@ from stationseg.operators import quality as qa
 from stationseg.operators import segments as seg
 from stationseg.operators import stations as st
 from stationseg.plans import analytics as an
+from stationseg.plans import movement as mv
 from stationseg.plans import profile as pf
 from stationseg.plans import report_parts as rp
-from stationseg.schemas import AXES, AXIS_BY_NAME
+from stationseg.schemas import AXES, AXIS_BY_NAME, MEMBER_STATION, SHARE_COLUMNS
 from stationseg.operators.medians import approx_medians
 from stationseg.session import run_concurrently, work_dir
-from stationseg.sources.sinks import read_confusion_csv, write_confusion_csv
+from stationseg.sources.sinks import read_confusion_csv, read_partitioned, replace_month, write_confusion_csv
 from stationseg.sources.tables import Tables
 
 # The report month of the fact window (the month before the batch date).
 REPORT_MONTH = "202612"
 # The month under which the segment models are trained and saved.
 MODEL_MONTH = "202612"
+# The report month of the earlier fact window.
+PREVIOUS_REPORT_MONTH = "202611"
 # The model month a retrain is compared against (trained with other seeds).
 PREVIOUS_MODEL_MONTH = "202611"
 
@@ -258,6 +261,50 @@ def check_member_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.check_member_derived(_t(spark, data_dir).member_station())
 
 
+# --- month to month -----------------------------------------------------------
+
+
+def member_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and axis, the segments entered or left since the month before."""
+    t = _t(spark, data_dir)
+    before, after = (an.member_segment_flags(pf.rule_flagged(facts)) for facts in (t.member_station_prev(), t.member_station()))
+    return mv.segment_transitions(before, after)
+
+
+def station_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the repeat customers kept, won, lost and lost to another station since the month before."""
+    t = _t(spark, data_dir)
+    return mv.station_churn(t.member_station_prev(), t.member_station())
+
+
+def station_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stations with common members, and the share of the first one's members."""
+    return mv.station_overlap(_t(spark, data_dir).member_station())
+
+
+def station_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds the two latest reports to a stored history and follows each station's gap to the medians."""
+    t = _t(spark, data_dir)
+    target = work_dir(spark, "history", "station_report")
+    mv.latest_publication(t.report_history()).write.partitionBy("md_yearmonth").parquet(target)
+    for month, facts in ((PREVIOUS_REPORT_MONTH, t.member_station_prev()), (REPORT_MONTH, t.member_station())):
+        report = pf.station_profile(facts, t.stations(), month).select("md_yearmonth", "reg_no", *SHARE_COLUMNS)
+        replace_month(report.dropDuplicates(["reg_no"]), target, month)
+    return mv.segment_trend(read_partitioned(spark, target))
+
+
+def build_member_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and stores the fact table from the card approvals; unusable ones go to a quarantine table."""
+    from stationseg.operators.fact_build import member_station_facts
+
+    t = _t(spark, data_dir)
+    facts, unusable = member_station_facts(t.fuel_txn(), t.station_master())
+    unusable.write.parquet(work_dir(spark, "quarantine", "approvals"))
+    target = work_dir(spark, "facts", "member_station")
+    facts.write.parquet(target)
+    return spark.read.schema(MEMBER_STATION).parquet(target)
+
+
 # --- input quality ------------------------------------------------------------
 
 

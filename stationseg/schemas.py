@@ -45,6 +45,19 @@ STATIONS = T.StructType(
     [T.StructField("reg_no", T.StringType(), True), T.StructField("h_code", T.StringType(), True)]
 )
 
+SHARE_COLUMNS = [
+    "regular_rto", "commute_rto", "full_rto", "week_end_rto",
+    "regular_std_rto", "commute_std_rto", "full_std_rto", "weekend_std_rto",
+]
+REPORT_HISTORY = T.StructType(
+    [
+        T.StructField("reg_no", T.StringType(), True),
+        T.StructField("md_yearmonth", T.StringType(), True),
+        T.StructField("pub_dttm", T.TimestampType(), True),
+        *[T.StructField(c, T.DoubleType(), True) for c in SHARE_COLUMNS],
+    ]
+)
+
 AREA_CODES = T.StructType(
     [
         T.StructField("h_code", T.StringType(), True),

@@ -90,6 +90,14 @@ class Tables:
         """The fact table (NaN read as NULL unless asked otherwise)."""
         return read_member_station(self.spark, self.path("member_station"), nan_as_null)
 
+    def member_station_prev(self) -> DataFrame:
+        """The fact table of the window one month earlier."""
+        return read_member_station(self.spark, self.path("member_station_prev"))
+
+    def report_history(self) -> DataFrame:
+        """Station shares and benchmarks as published in earlier months."""
+        return _parquet(self.spark, self.path("report_history"), schemas.REPORT_HISTORY)
+
     def station_master(self) -> DataFrame:
         """The merchant master."""
         return read_station_master(self.spark, self.path("station_master"))

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["member_station", "station_master", "area_codes", "fuel_txn"]
+TABLES = ["member_station", "station_master", "area_codes", "fuel_txn", "member_station_prev", "report_history"]
 
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
