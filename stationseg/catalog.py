@@ -54,9 +54,9 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.station_counts(_flagged(spark, data_dir))
 
 
-def _profile(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+def _profile(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, medians: bool = True) -> DataFrame:
     t = _t(spark, data_dir)
-    return pf.station_profile(t.member_station(), t.stations(), month)
+    return pf.station_profile(t.member_station(), t.stations(), month, medians=medians)
 
 
 # --- the report and its parts -------------------------------------------------
@@ -207,27 +207,27 @@ def segment_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: reported stations, mean shares and total sales."""
-    return an.district_segment_profile(_profile(spark, data_dir))
+    return an.district_segment_profile(_profile(spark, data_dir, medians=False))
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals per district, province and nation, with area names."""
-    return an.area_rollup(_profile(spark, data_dir), _t(spark, data_dir).area_codes())
+    return an.area_rollup(_profile(spark, data_dir, medians=False), _t(spark, data_dir).area_codes())
 
 
 def top_regular_stations_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stations with the highest regular share in each district."""
-    return an.top_regular_stations_by_district(_profile(spark, data_dir))
+    return an.top_regular_stations_by_district(_profile(spark, data_dir, medians=False))
 
 
 def brand_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean segment shares and total sales of reported stations per brand."""
-    return an.brand_segment_profile(_profile(spark, data_dir), _t(spark, data_dir).station_master())
+    return an.brand_segment_profile(_profile(spark, data_dir, medians=False), _t(spark, data_dir).station_master())
 
 
 def station_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported station's sales rank within its district."""
-    return an.station_rank_in_district(_profile(spark, data_dir))
+    return an.station_rank_in_district(_profile(spark, data_dir, medians=False))
 
 
 def member_main_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,11 +74,14 @@ def station_counts(flagged: DataFrame, materialise: str = "cache") -> DataFrame:
 
 
 def assemble_profile(
-    facts: DataFrame, stations: DataFrame, counts: DataFrame, month: str
+    facts: DataFrame, stations: DataFrame, counts: DataFrame, month: str, medians: bool = True
 ) -> DataFrame:
-    """Report rows from materialised station counts, the facts and the master."""
+    """Report rows from materialised station counts, the facts and the master.
+
+    Without ``medians`` the benchmark columns stay NULL and are not computed.
+    """
     shares = seg.segment_shares(counts)
-    b = benchmarks(shares, count_stations=False)
+    b = benchmarks(shares, count_stations=False) if medians else Benchmarks(None, {a.median: None for a in AXES})
     coded = st.join_station_master(shares, stations)
     rows = st.join_station_sales(coded, st.station_sales(facts))
     rows = rows.withColumns(
@@ -90,11 +93,15 @@ def assemble_profile(
     return rows.select(*STATION_PROFILE_NAMES)
 
 
-def station_profile(facts: DataFrame, stations: DataFrame, month: str, flagged: DataFrame | None = None) -> DataFrame:
+def station_profile(facts: DataFrame, stations: DataFrame, month: str, flagged: DataFrame | None = None,
+                    medians: bool = True) -> DataFrame:
     """The monthly station report for ``month``.
 
     ``flagged`` supplies segment flags (``flag_<axis>`` per eligible row);
-    by default the stand-in rule scorers are used.
+    by default the stand-in rule scorers are used. ``medians=False`` leaves the
+    benchmarks out, for analyses that do not use them.
     """
     flagged = rule_flagged(facts) if flagged is None else flagged
-    return assemble_profile(facts, stations, station_counts(flagged), month)
+    # Only the medians read the station counts several times.
+    counts = station_counts(flagged, "cache" if medians else "none")
+    return assemble_profile(facts, stations, counts, month, medians)

@@ -81,7 +81,8 @@ def approvals_with_status(txn: DataFrame) -> DataFrame:
 
 def txn_daily_station_sales(txn: DataFrame) -> DataFrame:
     """Per station and UTC day: kept (not cancelled) approvals, litres, amount, diesel count, cancellations."""
-    rows = approvals_with_status(txn).withColumn("day", utc_date("txn_ts"))
+    needed = ["txn_id", "reg_no", "txn_ts", "recv_ts", "apprv_cd", "orig_txn_id", "product_cd", "litres", "amount"]
+    rows = approvals_with_status(txn.select(*needed)).withColumn("day", utc_date("txn_ts"))
     kept = ~F.col("cancelled")
     g = rows.groupBy("reg_no", "day").agg(
         F.count(F.when(kept, 1)).alias("n_visits"),
