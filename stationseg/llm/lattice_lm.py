@@ -118,7 +118,7 @@ def _score_texts(batches: Iterator[pa.RecordBatch], common: dict[bytes, tuple[fl
         other = np.flatnonzero(at == len(place))
         left = np.bincount(owner[other], minlength=len(rows))
         rest = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left)], pa.int32()), pa.array([words[i] for i in other.tolist()], pa.binary()))
-        sums = [lengths, lengths - left, *(np.bincount(owner, cost[at], len(rows)) for cost in (base, lm))]
+        sums = [lengths, lengths - left, *(np.bincount(owner, cost[at], len(rows)).astype(float) for cost in (base, lm))]  # without words, bincount gives integers
         columns = [pa.array(range(row, row + len(texts)), pa.int64()), *map(pa.array, sums), rest]
         row += len(texts)
         yield pa.RecordBatch.from_arrays([*block.columns[:-1], *columns], [*block.schema.names[:-1], "row", "words", "known", "base", "lm", "rest"])
