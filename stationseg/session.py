@@ -49,11 +49,6 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "stationseg", *parts, uuid.uuid4().hex])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file APIs."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a frame reading it.
 
@@ -64,7 +59,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-
 def run_concurrently(fn, items: list, max_workers: int = 4) -> list:
     """``[fn(x) for x in items]`` with the calls submitted from separate threads.
 
