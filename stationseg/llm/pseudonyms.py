@@ -25,6 +25,8 @@ from stationseg.llm.arrow import replace_last, text_blocks
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 HEX = "0123456789abcdef"
+#: Letters and digits permuted as one number; longer values are permuted in pieces.
+PIECE = 256
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -43,10 +45,24 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
             return value
 
 
+def _permute_places(places: list[int], bases: list[int], key: bytes, kind: str) -> list[int]:
+    """Permute the number whose digits, each with its own base, are ``places``."""
+    value, size = 0, 1
+    for place, base in zip(places, bases):
+        value, size = value * base + place, size * base
+    value, out = permute(value, size, key, kind), []
+    for base in reversed(bases):
+        value, place = divmod(value, base)
+        out.append(place)
+    return out[::-1]
+
+
 def permute_characters(text: str, key: bytes, kind: str, hexadecimal: bool = False) -> str:
     """Permute letters and digits, each staying a letter of its case or a digit; the rest stays.
 
-    Hexadecimal values stay hexadecimal, in the same case.
+    Hexadecimal values stay hexadecimal, in the same case. The pieces of a long value
+    are permuted from first to last and back, each depending on those before it, so
+    every piece depends on the whole value.
     """
     def alphabet(c: str) -> str:
         if hexadecimal and c.lower() in HEX:
@@ -54,17 +70,22 @@ def permute_characters(text: str, key: bytes, kind: str, hexadecimal: bool = Fal
         return string.digits if c in string.digits else string.ascii_lowercase if c.lower() in string.ascii_lowercase else ""
 
     alphabets = [alphabet(c) for c in text]
-    value, size = 0, 1
-    for c, letters in zip(text, alphabets):
-        if letters:
-            value, size = value * len(letters) + letters.index(c.lower()), size * len(letters)
-    value, out = permute(value, size, key, kind), []
-    for c, letters in zip(reversed(text), reversed(alphabets)):
-        if letters:
-            value, at = divmod(value, len(letters))
-            c = letters[at].upper() if c.isupper() else letters[at]
-        out.append(c)
-    return "".join(reversed(out))
+    places = [letters.index(c.lower()) for c, letters in zip(text, alphabets) if letters]
+    bases = [len(letters) for letters in alphabets if letters]
+    count = max(1, -(-len(places) // PIECE))
+    pieces = [slice(len(places) * i // count, len(places) * (i + 1) // count) for i in range(count)]
+    if count == 1:
+        places = _permute_places(places, bases, key, kind)
+    else:
+        for way, order in (("on", pieces), ("back", pieces[::-1])):
+            before = hashlib.blake2b(key=key)
+            for piece in order:
+                old = places[piece]
+                places[piece] = _permute_places(old, bases[piece], key, f"{kind}:{way}:{before.hexdigest()}")
+                before.update(bytes(old))
+    left = iter(places)
+    out = [letters[next(left)] if letters else c for c, letters in zip(text, alphabets)]
+    return "".join(new.upper() if c.isupper() else new for c, new in zip(text, out))
 
 
 def _check_digit(digits: str) -> str:

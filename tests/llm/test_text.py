@@ -101,6 +101,31 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permute(i, 1000, key, "x") for i in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("length", [5_000, 100_000])
+def test_long_values_get_pseudonyms(length):
+    # All values are made up for this test.
+    key, draw = b"key of a test", random.Random(length)
+    for letters, layout in (("0123456789abcdef", "token={}"), ("abcXYZ019+/", "password: {}"), ("abcxyz019", "to {}@mail.example.com")):
+        value = "a" + "".join(draw.choices(letters, k=length - 2)) + "b"
+        out, n = pseudonyms.pseudonymise(layout.format(value), key)
+        start = layout.index("{")
+        new = out[start:start + length]
+        kinds = lambda s: [(c.isdigit(), c.isupper(), c.isalnum() or c) for c in s]
+        assert n == 1 and len(out) == len(layout) - 2 + length
+        assert set(new) <= set("0123456789abcdef") if layout == "token={}" else kinds(new) == kinds(value)
+        assert pseudonyms.pseudonymise("again " + layout.format(value), key)[0] == "again " + out
+        # A change at either end changes the pseudonym from end to end.
+        for other in ("c" + value[1:], value[:-1] + "c"):
+            changed = pseudonyms.pseudonymise(layout.format(other), key)[0][start:start + length]
+            assert all(changed[i:i + 100] != new[i:i + 100] for i in range(0, length, 100))
+
+
+def test_long_values_are_permuted(monkeypatch):
+    monkeypatch.setattr(pseudonyms, "PIECE", 2)
+    values = [f"{i:04d}" for i in range(10_000)]
+    assert sorted(pseudonyms.permute_characters(v, b"key of a test", "x") for v in values) == values
+
+
 @pytest.mark.parametrize("n,threshold", [(3, 0.9), (5, 0.8)])
 def test_similar_groups_match_all_pairs(spark, n, threshold):
     draw = random.Random(n)
