@@ -2,8 +2,9 @@
 
 Hosts that rules allow are trusted seeds, hosts that rules block are distrusted
 ones. Personalised PageRank carries trust along links; distrust runs against
-them, since a page that links to blocked pages shares the blame. A host with
-clearly more distrust than trust is blocked.
+them, since a page that links to blocked pages shares the blame. Both are counted
+in pages, so hosts without links between them do not affect each other. A host with
+more distrust than trust, and enough distrust for its size, is blocked.
 """
 
 from __future__ import annotations
@@ -42,14 +43,13 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, steps: int = 12, stay: float = 0.85) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score`` after ``steps`` passes.
+    """Personalised PageRank: ``host`` and ``score`` after ``steps`` passes, in the unit of ``mass``.
 
     ``edges`` has ``src``, ``dst`` and ``n``; ``seeds`` has ``host`` and ``mass``. Each
     pass sends the share ``stay`` of a host's score along its edges, by ``n``, and
     gives the seeds the rest. A host without edges sends nothing on.
     """
-    total = seeds.agg(F.sum("mass").alias("total"))
-    seeds = cut_lineage(seeds.join(F.broadcast(total)).select("host", (F.col("mass") / F.col("total")).alias("mass")))
+    seeds = cut_lineage(seeds)
     out = edges.groupBy("src").agg(F.sum("n").alias("out"))
     edges = cut_lineage(edges.join(out, "src").select("src", "dst", (F.col("n") / F.col("out") * stay).alias("part")))
     scores = seeds.withColumnRenamed("mass", "score")
@@ -62,13 +62,14 @@ def spread(edges: DataFrame, seeds: DataFrame, steps: int = 12, stay: float = 0.
     return scores
 
 
-def judge(pages: DataFrame, rules: dict[str, str], keep: list[str], blocked_above: float = 0.5) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], keep: list[str], blocked_above: float = 0.5, least: float = 0.1) -> DataFrame:
     """The ``keep`` columns of each page with ``host``, ``path``, ``rule``, ``verdict``, ``distrust``.
 
     ``pages`` has ``url`` and ``html``. ``rules`` map ``host/path`` to allow or block;
     where none fits, ``verdict`` is block if the host's share of distrust in its trust
-    and distrust together is over ``blocked_above``. Hosts that neither reaches, and
-    pages without a host, are allowed. Rows map one to one; null html has no links.
+    and distrust together is over ``blocked_above``, and its distrust is worth at least the
+    share ``least`` of its pages. Hosts that neither reaches, and pages without a host,
+    are allowed. Rows map one to one; null html has no links.
     """
     row = F.struct(*[F.col(c) for c in keep])
     seen = pages.select(row.alias("row"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -86,7 +87,10 @@ def judge(pages: DataFrame, rules: dict[str, str], keep: list[str], blocked_abov
     seeds = lambda kind: per_host.where(F.col(kind) > 0).select("host", F.col(kind).cast("double").alias("mass"))
     trust = spread(edges, seeds("allow")).withColumnRenamed("score", "trust")
     distrust = spread(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"), seeds("block")).withColumnRenamed("score", "distrust")
-    hosts = trust.join(distrust, "host", "full").fillna(0.0)
-    share = hosts.select("host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust"))
-    verdict = F.coalesce("ruling", F.when(F.col("distrust") > blocked_above, "block").otherwise("allow"))
-    return seen.join(share, "host", "left").select("row.*", "host", "path", "rule", verdict.alias("verdict"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
+    hosts = per_host.join(trust, "host", "left").join(distrust, "host", "left").fillna(0.0, ["trust", "distrust"])
+    share = F.when(F.col("distrust") > 0, F.col("distrust") / (F.col("trust") + F.col("distrust"))).otherwise(0.0)
+    bad = (share > blocked_above) & (F.col("distrust") >= least * F.col("pages"))
+    # Stored, so that the pages of a host with very many can be joined in several tasks.
+    judged = cut_lineage(hosts.select("host", bad.alias("bad"), share.alias("distrust")))
+    verdict = F.coalesce("ruling", F.when(F.col("bad"), "block").otherwise("allow"))
+    return seen.join(judged, "host", "left").select("row.*", "host", "path", "rule", verdict.alias("verdict"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))

@@ -31,6 +31,20 @@ def test_rules_and_spread_of_distrust(spark):
     assert (got[3].host, got[3].path, got[5].host, got[6].path) == ("good.org", "/x", "", "")
 
 
+def verdicts(spark, pages):
+    rows = spark.createDataFrame([(i, url, html) for i, (url, html) in enumerate(pages)], "page_id long, url string, html string")
+    got = host_trust.judge(rows, {"org/": "allow", "com/fr/": "allow", "com/de/": "block"}, ["page_id"]).collect()
+    return [r.verdict for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_unrelated_hosts_and_traces_of_distrust_change_no_verdict(spark):
+    pages = [(f"http://{url}", None) for url in ("fair.com/fr/1", "fair.com/fr/2", "fair.com/de/1", "fair.com/x", "bad.com/fr/1", "bad.com/de/1", "bad.com/de/2", "bad.com/x")]
+    pages += [("http://large.com/de/1", None)] + [(f"http://large.com/{i}", None) for i in range(30)]
+    want = ["allow", "allow", "block", "allow", "allow", "block", "block", "block", "block"] + ["allow"] * 30
+    assert verdicts(spark, pages) == want
+    assert verdicts(spark, pages + [(f"http://trusted.org/{i}", None) for i in range(500)]) == want + ["allow"] * 500
+
+
 def vectors(spark, x):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * x.shape[1]), (902, [float("nan")] * x.shape[1]), (903, [])]
     return spark.createDataFrame(rows, "vec_id long, v array<float>")
