@@ -42,24 +42,27 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
-def spread(edges: DataFrame, seeds: DataFrame, steps: int = 12, stay: float = 0.85) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score`` after ``steps`` passes, in the unit of ``mass``.
+def spread(edges: DataFrame, seeds: DataFrame, stay: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Personalised PageRank: ``host`` and ``score``, in the unit of the seeds' ``mass``.
 
-    ``edges`` has ``src``, ``dst`` and ``n``; ``seeds`` has ``host`` and ``mass``. Each
-    pass sends the share ``stay`` of a host's score along its edges, by ``n``, and
-    gives the seeds the rest. A host without edges sends nothing on.
+    ``edges`` has ``src``, ``dst`` and ``n``, each pair once; ``seeds`` has ``host`` and
+    ``mass``. A host's score is the share ``1 - stay`` of its mass and what it receives:
+    each host sends the share ``stay`` of its score along its edges, by ``n``. A host without
+    edges sends nothing on. Passes end once all that one adds is at most ``tolerance``.
     """
-    seeds = cut_lineage(seeds)
-    out = edges.groupBy("src").agg(F.sum("n").alias("out"))
-    edges = cut_lineage(edges.join(out, "src").select("src", "dst", (F.col("n") / F.col("out") * stay).alias("part")))
-    scores = seeds.withColumnRenamed("mass", "score")
-    for step in range(1, steps + 1):
-        sent = scores.join(edges, scores.host == edges.src).select(F.col("dst").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        given = seeds.select("host", (F.col("mass") * (1 - stay)).alias("score"))
-        scores = sent.unionAll(given).groupBy("host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0 or step == steps:
-            scores = cut_lineage(scores)
-    return scores
+    # What a host sends to itself comes back at once, as the sum of a geometric series.
+    own = F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0))
+    hosts = cut_lineage(edges.groupBy("src").agg(F.sum("n").alias("out"), (1 / (1 - stay * own / F.sum("n"))).alias("gain")))
+    gains, gain = hosts.select(F.col("src").alias("host"), "gain"), F.coalesce("gain", F.lit(1.0))
+    links = edges.where("src <> dst").join(hosts.select("src", "out"), "src").withColumnRenamed("dst", "host").join(gains, "host", "left")
+    links = cut_lineage(links.select("src", F.col("host").alias("dst"), (F.col("n") / F.col("out") * stay * gain).alias("part")))
+    given = seeds.join(gains, "host", "left").select("host", (F.col("mass") * (1 - stay) * gain).alias("score"))
+    scores = cut_lineage(given.withColumn("fresh", F.col("score")))
+    while (scores.agg(F.sum("fresh")).first()[0] or 0.0) > tolerance:
+        sent = scores.where("fresh > 0").join(links, scores.host == links.src).select(F.col("dst").alias("host"), (F.col("fresh") * F.col("part")).alias("score"))
+        both = scores.select("host", "score", F.lit(0.0).alias("fresh")).unionAll(sent.withColumn("fresh", F.col("score")))
+        scores = cut_lineage(both.groupBy("host").agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")))
+    return scores.select("host", "score")
 
 
 def judge(pages: DataFrame, rules: dict[str, str], keep: list[str], blocked_above: float = 0.5, least: float = 0.1) -> DataFrame:

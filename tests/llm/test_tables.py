@@ -45,6 +45,13 @@ def test_unrelated_hosts_and_traces_of_distrust_change_no_verdict(spark):
     assert verdicts(spark, pages + [(f"http://trusted.org/{i}", None) for i in range(500)]) == want + ["allow"] * 500
 
 
+def test_distrust_runs_along_a_chain_of_20_hosts(spark):
+    pages = [(f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(19)]
+    pages.append(("http://h19.net/", "".join(f'<a href="http://b{i}.com/de/">' for i in range(300))))
+    pages += [(f"http://b{i}.com/de/", None) for i in range(300)]
+    assert verdicts(spark, pages) == ["block"] * 320
+
+
 def vectors(spark, x):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * x.shape[1]), (902, [float("nan")] * x.shape[1]), (903, [])]
     return spark.createDataFrame(rows, "vec_id long, v array<float>")
