@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from stationseg.llm.arrow import byte_blocks
 from stationseg.llm.links import blocks, components, local_roots, per_block, stored
 
-#: Ratio of the largest to the smallest size in a size class; over 1 / similarity.
+#: Ratio of the largest to the smallest size in a size class. Over 1 / similarity, a set
+#: appears in two classes at most.
 CLASS_RATIO = 1.4
 #: Documents in one part of a family; two parts are compared at a time.
 BLOCK_ROWS = 2048
@@ -134,10 +135,11 @@ def _deal(batches: Iterator[pa.RecordBatch], n: int, threshold: float, buckets:
             own = [sets[k] for k in fresh]
             sizes = np.array([len(s) for s in own])
             low = np.searchsorted(tables[0], sizes)
-            # The smaller of two similar sets also appears in the class of the larger.
-            high = np.searchsorted(tables[0], np.floor(sizes / threshold + 1e-9))
-            over = np.flatnonzero(high > low)
-            codes, owner = _column_blocks(own + [own[k] for k in over], np.concatenate([low, high[over]]), tables, threshold)
+            # The smaller of two similar sets also appears in the class of the larger, whichever that is.
+            above = np.searchsorted(tables[0], np.floor(sizes / threshold + 1e-9)) - low
+            over = np.repeat(np.arange(len(own)), above)
+            higher = low[over] + 1 + np.arange(len(over)) - np.repeat(np.cumsum(above) - above, above)
+            codes, owner = _column_blocks(own + [own[k] for k in over], np.concatenate([low, higher]), tables, threshold)
             who = np.array([ids[k] for k in fresh] + [ids[fresh[k]] for k in over], np.int64)[owner]
             bucket = (codes % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")

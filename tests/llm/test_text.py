@@ -149,3 +149,10 @@ def test_similar_groups_match_all_pairs(spark, n, threshold):
             root = [low if r == high else r for r in root]
     got = shingle_join.similar_groups(rows(spark, texts), n=n, threshold=threshold).collect()
     assert sorted(map(tuple, got)) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
+
+
+def test_similar_groups_link_sets_of_very_different_sizes(spark):
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(words[at:at + n]) for at, sizes in ((0, (100, 150)), (500, (100, 199)), (1000, (100, 201)), (2000, (9, 14))) for n in sizes]
+    got = shingle_join.similar_groups(rows(spark, texts), n=1, threshold=0.5).collect()
+    assert [r.component_id for r in sorted(got)] == [0, 0, 2, 2, 4, 5, 6, 6]
