@@ -27,9 +27,17 @@ def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    groups = shingle_join.similar_groups(docs, n=5, threshold=0.8)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group that shares 80 % of its five-word shingles.
+
+    The first has the smallest ``doc_id``; null comes last. Each row is a document of its
+    own: of repeated rows one stays, and different texts with one ``doc_id`` all stay.
+    """
+    # Stored, so that a row has the same number each time it is read.
+    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    groups = shingle_join.similar_groups(rows, n=5, threshold=0.8, id="row_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")).alias("first"))
+    copies = rows.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti")
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
