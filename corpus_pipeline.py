@@ -14,16 +14,20 @@ from stationseg.llm.links import stored
 from stationseg.llm.queries import quality_weights, tokenizer_path
 
 PSEUDONYM_KEY = b"replace this key by a secret one"
+#: Share of probability from which the text decides the language against its label.
+CLEAR = 0.99
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a known language; a missing ``lang`` is filled in.
+    """Keep documents in a known language, with ``lang`` as their text tells it.
 
-    Texts that are null or have no letters go.
+    Where the text leaves doubt, an existing ``lang`` stands. Texts that are null
+    or have no letters go.
     """
     found = ppm_language.predict(docs, ppm_language.train(docs), docs.columns)
     kept = found.where(F.col("lang_pred") != ppm_language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    lang = F.when(F.col("lang_score") >= CLEAR, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return kept.withColumn("lang", lang).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -11,3 +13,13 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, a), (5, b), (7, c), (None, d), (None, None)], key=str)
+
+
+def test_clear_texts_decide_the_language(spark):
+    draw = random.Random(1)
+    words = {"aa": ["banana", "bandana", "ananas", "panama"], "bb": ["kiwi", "wiki", "kilo", "tiki"]}
+    rows = [(lang, " ".join(draw.choices(words[lang], k=30))) for lang in words for _ in range(20)]
+    odd = [("bb", rows[0][1]), (None, rows[30][1]), ("aa", "x"), ("bb", "x"), ("aa", "12 !"), ("aa", None)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + odd)], "doc_id long, lang string, text string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.language(spark, docs, "").collect()}
+    assert got == {i: lang for i, lang in enumerate([r[0] for r in rows] + ["aa", "bb", "aa", "bb"])}
