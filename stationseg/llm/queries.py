@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationseg.llm import bpe, hnsw, host_trust, lattice_lm, piece_counts, ppm_language, pseudonyms, shingle_join, source_mix, vector_dedup
+from stationseg.llm import bpe, collocations, fill_middle, hnsw, host_trust, lattice_lm, piece_counts, ppm_language, pseudonyms
+from stationseg.llm import quality_rules, shingle_join, source_mix, vector_dedup
 from stationseg.llm.links import stored
 
 
@@ -97,3 +98,22 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return hnsw.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, "vec_id", "embedding", k=20)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep most together."""
+    return collocations.mine(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures of each document, and whether all quality rules let it pass."""
+    judged = quality_rules.judge(_table(spark, data_dir, "documents"), ["doc_id"])
+    short = F.col("n_words") < 10
+    return judged.select("doc_id", *quality_rules.FIGURES, (short | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"), F.col("passes_rules").alias("kept"))
+
+
+def fill_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuts and form of each fill-in-the-middle document, and digests of it and of the text restored from it."""
+    moved = fill_middle.rearrange(_table(spark, data_dir, "documents"), ["doc_id"])
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(fill_middle.restored()).alias("restored_sha256"))
