@@ -29,7 +29,8 @@ from stationseg.plans import report_parts as rp
 from stationseg.schemas import AXES, AXIS_BY_NAME, MEMBER_STATION, SHARE_COLUMNS
 from stationseg.operators.medians import approx_medians
 from stationseg.session import run_concurrently, work_dir
-from stationseg.sources.sinks import read_confusion_csv, read_partitioned, replace_month, write_confusion_csv
+from stationseg.sources.published import read_published, replace_month, replace_months
+from stationseg.sources.sinks import read_confusion_csv, write_confusion_csv
 from stationseg.sources.tables import Tables
 
 # The report month of the fact window (the month before the batch date).
@@ -286,11 +287,13 @@ def station_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds the two latest reports to a stored history and follows each station's gap to the medians."""
     t = _t(spark, data_dir)
     target = work_dir(spark, "history", "station_report")
-    mv.latest_publication(t.report_history()).write.partitionBy("md_yearmonth").parquet(target)
+    history = t.report_history()
+    months = [r[0] for r in history.select("md_yearmonth").distinct().collect()]
+    replace_months(mv.latest_publication(history).select("md_yearmonth", "reg_no", *SHARE_COLUMNS), target, months)
     for month, facts in ((PREVIOUS_REPORT_MONTH, t.member_station_prev()), (REPORT_MONTH, t.member_station())):
         report = pf.station_profile(facts, t.stations(), month).select("md_yearmonth", "reg_no", *SHARE_COLUMNS)
         replace_month(report.dropDuplicates(["reg_no"]), target, month)
-    return mv.segment_trend(read_partitioned(spark, target))
+    return mv.segment_trend(read_published(spark, target))
 
 
 def build_member_station(spark: SparkSession, data_dir: str) -> DataFrame:

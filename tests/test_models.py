@@ -129,7 +129,7 @@ def test_kmeans_best_of_n_chooses_the_lowest_cost(spark, sf0001):
 
 def test_rerun_of_a_month_leaves_one_copy(spark, sf0001, info, scratch):
     from stationseg.jobs import run_monthly_report
-    from stationseg.sources.sinks import read_partitioned
+    from stationseg.sources.published import read_published
     from stationseg.sources.tables import Tables
 
     target = f"{scratch}/report"
@@ -137,7 +137,7 @@ def test_rerun_of_a_month_leaves_one_copy(spark, sf0001, info, scratch):
     first = run_monthly_report(spark, t, info["root"], "202611", info["month"], target).count()
     run_monthly_report(spark, t, info["root"], "202612", info["month"], target)
     run_monthly_report(spark, t, info["root"], "202612", info["month"], target)
-    months = {r["md_yearmonth"]: r["count"] for r in read_partitioned(spark, target).groupBy("md_yearmonth").count().collect()}
+    months = {r["md_yearmonth"]: r["count"] for r in read_published(spark, target).groupBy("md_yearmonth").count().collect()}
     assert months == {"202611": first, "202612": first}
 
 
