@@ -17,8 +17,11 @@ stopped and restarted without emitting a row twice or losing one:
   cancellations, keyed by approval. Reading it nets the cancellations and
   gives running counts per (station, member).
 
-Rows that arrive later than the watermark allows go to an overflow table
-(``start_overflow``); ``overflow_arrivals`` gives what the main table lacks.
+Two kinds of rows also go to an overflow table (``start_overflow``): those that arrive
+later than the watermark allows, and those dated ahead of their arrival. The latter
+never reach the main stream, as one wrong clock would move its watermark past all
+payments still to come. ``corrections`` tells what the overflow table changes in the
+results of the main one, and ``all_*`` apply it on reading.
 
 The first-arrival table grows in bands of event time (each micro-batch
 emits the transactions whose ``txn_ts`` the watermark has just passed), so
@@ -28,7 +31,7 @@ one that reached the feed two days late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +51,13 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 #: Event time for which copies of a transaction are awaited.
 MAX_DELAY = "3 days"
+#: Clocks may be ahead by this much; it must stay below the margin of ``start_overflow``.
+MAX_AHEAD = "10 minutes"
+
+
+def is_ahead() -> Column:
+    """Dated later than its arrival by more than clocks usually differ."""
+    return F.col("txn_ts") > F.col("recv_ts") + F.expr(f"INTERVAL {MAX_AHEAD}")
 
 
 def first_arrivals_stream(feed: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
@@ -58,11 +68,12 @@ def first_arrivals_stream(feed: DataFrame, max_delay: str = MAX_DELAY) -> DataFr
     in one group until the watermark passes, then emits the copy with the
     smallest ``recv_ts`` exactly once and drops the state. The result does
     not depend on how the feed is cut into micro-batches. ``max_delay``
-    bounds the state; rows that come later are in the overflow table.
+    bounds the state; rows that come later, and rows dated ahead of their
+    arrival, are in the overflow table.
     """
     cols = [f.name for f in schemas.FUEL_TXN.fields]
     return (
-        feed.withWatermark("txn_ts", max_delay)
+        feed.where(~is_ahead()).withWatermark("txn_ts", max_delay)
         .groupBy("txn_id", "txn_ts")
         .agg(F.min_by(F.struct(*cols), F.col("recv_ts")).alias("r"))
         .select(*[F.col(f"r.{c}").alias(c) for c in cols])
@@ -80,17 +91,50 @@ def start_dedupe(spark: SparkSession, feed_path: str, out_path: str, checkpoint:
 
 def start_overflow(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
                    max_delay: str = MAX_DELAY) -> StreamingQuery:
-    """Append the rows that ``start_dedupe`` may drop as too late, with an hour's margin, to ``out_path``."""
+    """Append to ``out_path`` the rows that ``start_dedupe`` leaves out: dated ahead, or too late (with an hour's margin)."""
     late = F.col("recv_ts") > F.col("txn_ts") + F.expr(f"INTERVAL {max_delay}") - F.expr("INTERVAL 1 hour")
     return (
-        read_feed(spark, feed_path).where(late).writeStream.format("parquet")
+        read_feed(spark, feed_path).where(late | is_ahead()).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(out_path)
     )
 
 
-def overflow_arrivals(first: DataFrame, overflow: DataFrame) -> DataFrame:
-    """First arrivals among the overflow rows whose transactions the main table lacks."""
-    return first_arrivals(overflow).join(first.select("txn_id"), "txn_id", "left_anti").select(*FEED_COLUMNS)
+def corrections(first: DataFrame, overflow: DataFrame) -> DataFrame:
+    """What the overflow rows change in the main table: rows to add (``sign`` 1) and to take back (-1).
+
+    A transaction that the main table lacks is added. If the overflow table has an earlier
+    copy than the main one, it takes that one's place. Only ids that occur in the small
+    overflow table are looked up in the main table.
+    """
+    main = first.select("txn_id", F.struct(*FEED_COLUMNS).alias("main"))
+    both = first_arrivals(overflow).select("txn_id", F.struct(*FEED_COLUMNS).alias("extra")).join(main, "txn_id", "left")
+    both = both.where(F.col("main").isNull() | (F.col("extra.recv_ts") < F.col("main.recv_ts")))
+    signed = F.array_compact(F.array(F.struct(F.lit(1).alias("sign"), F.col("extra").alias("row")),
+                                     F.when(F.col("main").isNotNull(), F.struct(F.lit(-1).alias("sign"), F.col("main").alias("row")))))
+    return both.select(F.inline(signed)).select("sign", "row.*")
+
+
+def all_first_arrivals(first: DataFrame, changes: DataFrame) -> DataFrame:
+    """The first arrivals of the whole feed: those of the main table with its ``corrections``."""
+    back = changes.where("sign < 0").select("txn_id")
+    return first.join(back, "txn_id", "left_anti").select(*FEED_COLUMNS).unionByName(changes.where("sign > 0").select(*FEED_COLUMNS))
+
+
+def all_hourly_sales(windows: DataFrame, changes: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
+    """The hourly windows with the ``corrections`` of the first arrivals added to them."""
+    signed = lambda c: (F.col("sign") * F.when(F.col("apprv_cd") == "C", -1).otherwise(1) * F.coalesce(c, F.lit(0)))
+    extra = changes.where(~is_late(late_after)).select(
+        "reg_no", F.window("txn_ts", "1 hour").start.alias("window_start"),
+        *[F.when(F.col("apprv_cd") == code, F.col("sign")).otherwise(0).cast("long").alias(name) for code, name in (("A", "n_approvals"), ("C", "n_cancels"))],
+        signed("litres").alias("net_litres"), signed("amount").cast("long").alias("net_amount"))
+    sums = [F.sum(c).alias(c) for c in ("n_approvals", "n_cancels", "net_litres", "net_amount")]
+    return windows.unionByName(extra).groupBy("reg_no", "window_start").agg(*sums).where("n_approvals + n_cancels > 0")
+
+
+def all_late_rows(late: DataFrame, changes: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
+    """The late rows with the ``corrections`` of the first arrivals."""
+    back = changes.where("sign < 0").select("txn_id")
+    return late.join(back, "txn_id", "left_anti").select(*FEED_COLUMNS, "delay_s").unionByName(late_rows(changes.where("sign > 0").select(*FEED_COLUMNS), late_after))
 
 
 def hourly_sales(first: DataFrame, watermark: str = LATE_AFTER, late_after: str = LATE_AFTER) -> DataFrame:
