@@ -9,7 +9,6 @@ write under a fresh folder in the session's checkpoint root.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from stationseg.operators.medians import approx_medians
 from stationseg.session import run_concurrently, work_dir
 from stationseg.sources.published import read_published, replace_month, replace_months
 from stationseg.sources.sinks import read_confusion_csv, write_confusion_csv
-from stationseg.sources.tables import Tables
+from stationseg.sources.tables import Tables, read_member_station
 
 # The report month of the fact window (the month before the batch date).
 REPORT_MONTH = "202612"
@@ -412,21 +411,28 @@ _TRAINED: dict[tuple, dict] = {}
 _LOCK = threading.Lock()
 
 
+def _files(facts: DataFrame) -> tuple:
+    """Number, size and latest change of the files behind a table."""
+    files = facts.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first())
+
+
 def trained(spark: SparkSession, data_dir: str, month: str = MODEL_MONTH,
-            params: tr.TrainParams = tr.TrainParams()) -> dict:
-    """Train (once per session, data folder, month and settings) and save the four axis models.
+            params: tr.TrainParams = tr.TrainParams(), table: str = "member_station") -> dict:
+    """Train (once per session, content of ``table``, month and settings) and save the four axis models.
 
     Returns ``{"root", "month", "models", "metrics"}``: the model root, the
     month, the in-session ``AxisModel`` objects and the metric CSV folder.
     """
     from stationseg.jobs import train_and_save
 
-    key = (id(spark), os.path.abspath(data_dir), month, params)
+    path = _t(spark, data_dir).path(table)
+    key = (id(spark), path, _files(spark.read.parquet(path)), month, params)
     with _LOCK:
         if key in _TRAINED:
             return _TRAINED[key]
         root = work_dir(spark, "models")
-        models, metrics = train_and_save(spark, _t(spark, data_dir).member_station(), root, month, params)
+        models, metrics = train_and_save(spark, read_member_station(spark, path), root, month, params)
         _TRAINED[key] = {"root": root, "month": month, "models": models, "metrics": metrics}
         return _TRAINED[key]
 
@@ -548,6 +554,19 @@ def monthly_report(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH
     return run_monthly_report(spark, _t(spark, data_dir), info["root"], month, model_month, target)
 
 
+def next_month_model_check(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
+    """Whether last month's segment models still hold on this month's customers.
+
+    Models trained and saved on the earlier facts are set against clusters of the later
+    ones. Every clustering is the best of ``n_init`` starts.
+    """
+    from stationseg.jobs import check_models
+
+    params = tr.TrainParams(n_init=n_init)
+    info = trained(spark, data_dir, PREVIOUS_MODEL_MONTH, params, "member_station_prev")
+    return check_models(spark, _t(spark, data_dir).member_station(), info["root"], info["month"], params)
+
+
 def segment_drift_between_model_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station shares under two model months, side by side, with the change.
 

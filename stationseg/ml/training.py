@@ -65,18 +65,28 @@ class AxisModel:
     labelled: DataFrame = field(repr=False)
 
 
-#: Fact rows whose training rows share a partition.
-FACTS_PER_PARTITION = 16_000
+#: Bytes that the training rows of one fact row take, on average over all facts.
+FACT_BYTES = 180
+#: Size of a training partition of a large table.
+PARTITION_BYTES = 256 << 20
+
+
+def training_partitions(n_facts: int) -> int:
+    """Partitions of the training table: by its bytes, and up to 64 smaller ones so that small tables use all cores."""
+    return max(n_facts * FACT_BYTES // PARTITION_BYTES, min(n_facts // 16_000, 63)) + 1
 
 
 def prepare(facts: DataFrame, params: TrainParams = TrainParams()) -> DataFrame:
-    """Scaled, assembled rows of all axes with the hold-out flag, materialised and cached."""
+    """Scaled, assembled rows of all axes with the hold-out flag, materialised and cached.
+
+    Whoever has read them often enough may unpersist them; they stay in the checkpoint folder.
+    """
     rows = seg.segment_rows(facts)
     assembled = feat.assemble_features(rows)
     scaled = feat.minmax_scale(assembled).withColumn("is_test", feat.is_test(params.split_seed))
     # k-means|| samples rows in partition order. A layout set by the row keys and
     # the size of the input gives the same model on any number of cores.
-    parts = facts.count() // FACTS_PER_PARTITION + 1
+    parts = training_partitions(facts.count())
     keys = ["axis", "reg_no", "member_no"]
     laid_out = scaled.repartition(parts, *keys).sortWithinPartitions(*keys, "features")
     return cut_lineage(laid_out).persist()
@@ -185,14 +195,19 @@ def probability_of_one(model: RandomForestClassificationModel, rows: DataFrame,
     return out.withColumn("p", F.get(vector_to_array("_prob"), 1)).drop("_prob", "_raw", "_pred")
 
 
-def train_axis(prepared: DataFrame, axis: Axis, params: TrainParams = TrainParams()) -> AxisModel:
-    """Clusters, labels and fits the forest of one axis."""
+def cluster_axis(prepared: DataFrame, axis: Axis, params: TrainParams = TrainParams()) -> tuple[DataFrame, list[list[float]]]:
+    """The axis's rows labelled by the best of ``n_init`` clusterings, and its two centres."""
     rows = axis_rows(prepared, axis)
     if rows.limit(1).count() == 0:
-        raise ValueError(f"axis {axis.name}: no scorable eligible rows to train on")
+        raise ValueError(f"axis {axis.name}: no scorable eligible rows to cluster")
     seeds = [params.kmeans_seed + i for i in range(params.n_init)]
     _, _, centres = best_start(kmeans_starts(rows, axis, params, seeds))
-    labelled = label_rows(rows, centres)
+    return label_rows(rows, centres), centres
+
+
+def train_axis(prepared: DataFrame, axis: Axis, params: TrainParams = TrainParams()) -> AxisModel:
+    """Clusters, labels and fits the forest of one axis."""
+    labelled, centres = cluster_axis(prepared, axis, params)
     sizes, cost = cluster_summary(labelled, centres)
     train = labelled.where(~F.col("is_test"))
     n_train = train.count()
@@ -209,6 +224,7 @@ def train_all(facts: DataFrame, params: TrainParams = TrainParams(), parallelism
     """
     prepared = prepare(facts, params)
     fitted = run_concurrently(lambda a: train_axis(prepared, a, params), list(AXES), parallelism)
+    prepared.unpersist()
     return {a.name: m for a, m in zip(AXES, fitted)}
 
 

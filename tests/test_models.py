@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationseg import catalog
+from stationseg.jobs import check_models
 from stationseg.ml import registry
 from stationseg.ml import training as tr
 from stationseg.schemas import AXES, AXIS_BY_NAME
+from stationseg.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +132,6 @@ def test_kmeans_best_of_n_chooses_the_lowest_cost(spark, sf0001):
 def test_rerun_of_a_month_leaves_one_copy(spark, sf0001, info, scratch):
     from stationseg.jobs import run_monthly_report
     from stationseg.sources.published import read_published
-    from stationseg.sources.tables import Tables
 
     target = f"{scratch}/report"
     t = Tables(spark, sf0001)
@@ -149,3 +150,34 @@ def test_loading_a_model_with_other_feature_names_is_refused(spark, info, scratc
     path = registry.save_model(spark, scratch, other, "202612", info["models"]["weekend"].forest)
     with pytest.raises(registry.ModelMismatch, match="expects features"):
         registry.load_model(spark, path, "weekend")
+
+
+def test_last_months_models_on_this_months_customers(spark, sf0001):
+    cells = {(r.axis, r.actual, r.predicted): r.n for r in catalog.next_month_model_check(spark, sf0001, n_init=3).collect()}
+    assert set(cells) == {(a.name, i, j) for a in AXES for i in (0, 1) for j in (0, 1)}
+    info = catalog.trained(spark, sf0001, "202611", tr.TrainParams(n_init=3), "member_station_prev")
+    assert registry.read_meta(spark, registry.model_dir(info["root"], "full", "202611"))["model_month"] == "202611"
+    scored = {r.axis: r["count"] for r in catalog.assemble_features(spark, sf0001).groupBy("axis").count().collect()}
+    for a in AXES:
+        counts = [cells[a.name, i, j] for i, j in ((0, 0), (0, 1), (1, 0), (1, 1))]
+        assert sum(counts) == scored[a.name]
+    # On the facts that they learned from, the models agree with the clusters.
+    facts = Tables(spark, sf0001).member_station_prev()
+    for axis, cells in check_models(spark, facts, info["root"], "202611", tr.TrainParams(n_init=3)).toPandas().groupby("axis"):
+        assert cells[cells.actual == cells.predicted].n.sum() > 0.9 * cells.n.sum(), axis
+
+
+def test_new_data_in_the_same_folder_is_trained_anew(spark, sf0001, scratch):
+    facts = spark.read.parquet(f"{sf0001}/member_station.parquet")
+    params = tr.TrainParams(num_trees=2)
+    facts.coalesce(1).write.parquet(f"{scratch}/member_station.parquet")
+    first = catalog.trained(spark, scratch, params=params)
+    assert catalog.trained(spark, scratch, params=params) is first
+    facts.limit(900).coalesce(1).write.mode("append").parquet(f"{scratch}/member_station.parquet")
+    second = catalog.trained(spark, scratch, params=params)
+    assert second is not first and second["models"]["full"].n_train > first["models"]["full"].n_train
+
+
+def test_training_partitions_follow_the_size():
+    assert [tr.training_partitions(n) for n in (0, 1_340, 160_000, 10**8)] == [1, 1, 11, 68]
+    assert 1_000 < tr.training_partitions(10**10) < 10_000
