@@ -14,6 +14,7 @@ phrase across it can be frequent. This leaves work out, but no frequent phrase.
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,20 +92,24 @@ def _bucket(codes: np.ndarray) -> np.ndarray:
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts, up to 255, of the words and word pairs in each bucket, by parts of the buckets."""
-    coder, counts = Coder(), np.zeros(1 << BUCKET_BITS, np.uint8)
-    words = 0
+    """A task's counts, up to 255, of the words and word pairs in each bucket, by parts of the buckets.
+
+    Part -1 has the number of words of each language.
+    """
+    coder, counts, words = Coder(), np.zeros(1 << BUCKET_BITS, np.uint8), Counter()
     for lang, texts in _by_language(batches):
         x = coder(lang, texts)
         pair = (x[1:] != 0) & (x[:-1] != 0)
-        words += int((x != 0).sum())
+        words[lang] += int((x != 0).sum())
         buckets, times = np.unique(_bucket(np.concatenate([x[x != 0], _joined(x[:-1][pair], x[1:][pair])])), return_counts=True)
         counts[buckets] = np.minimum(counts[buckets] + times, 255)
     used = np.flatnonzero(counts)
     bounds = np.searchsorted(used, np.arange(0, len(counts) + 1, 1 << PART_BITS))
-    parts = [(p, _pack_part(used[i:j], counts[used[i:j]]), 0) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
-    parts.append((-1, b"", words))
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary(), pa.int64()))], ["part", "counts", "words"])
+    parts = [(p, _pack_part(used[i:j], counts[used[i:j]]), None, 0) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
+    parts += [(-1, None, lang, n) for lang, n in words.items()]
+    if parts:
+        types = (pa.int32(), pa.binary(), pa.string(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), types)], ["part", "counts", "lang", "n"])
 
 
 def _pack_part(buckets: np.ndarray, counts: np.ndarray) -> bytes:
@@ -223,11 +228,12 @@ INNER_PHRASES = """
 explode(flatten(transform(sequence(2, int(length(phrase) / 8) - 1), size ->
   transform(sequence(0, int(length(phrase) / 8) - size), at -> substring(phrase, at * 8 + 1, size * 8)))))
 """
-_SHARD = "head int, range int, data binary, lang string, word string, n long"
+_SHARD = "head int, range int, data binary"
+_COUNTED = "head int, range int, phrase binary, a long, lang string, word string"
 
 
 def _shards(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Each block's transducers by prefix range, its frequent words (head 0) and its number of words (head -1)."""
+    """Each block's transducers by prefix range, and the spelling of its frequent words (head 0)."""
     coder, told = Coder(), set()
 
     def frequent(codes: np.ndarray) -> np.ndarray:
@@ -236,7 +242,7 @@ def _shards(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranges: int) ->
 
     for lang, texts in _by_language(batches):
         x = coder(lang, texts)
-        rows = [(-1, 0, None, lang, None, int((x != 0).sum()))]
+        rows = []
         good = (x != 0) & frequent(x)
         at = np.flatnonzero(good[:-1] & good[1:])
         pair = np.zeros(len(x), bool)
@@ -258,16 +264,16 @@ def _shards(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranges: int) ->
                 head, where = _place(windows, ranges)
                 for r in np.unique(where).tolist():
                     here = where == r
-                    rows.append((int(head[0]), r, Transducer.build(windows[here], times[here]).dumps(), None, None, 0))
+                    rows.append((int(head[0]), r, Transducer.build(windows[here], times[here]).dumps()))
         fresh = set(single.tolist()) - told
         told |= fresh
-        rows += [(0, 0, c.to_bytes(8, "little"), lang, w.decode("utf-8", "replace"), 0) for w, c in coder.known[lang].items() if c in fresh]
-        columns = zip(*rows)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SHARD_TYPES)], _SHARD_NAMES)
-
-
-_SHARD_NAMES = ["head", "range", "data", "lang", "word", "n"]
-_SHARD_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.string(), pa.string(), pa.int64()]
+        spelled: dict[int, list] = {}
+        for w, c in coder.known[lang].items():
+            if c in fresh:
+                spelled.setdefault(c % ranges, []).append((c, w))
+        rows += [(0, r, pickle.dumps((lang, words))) for r, words in spelled.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["head", "range", "data"])
 
 
 def _phrase_bytes(phrases: np.ndarray) -> list[bytes]:
@@ -281,20 +287,25 @@ def _phrase_rows(packed: list[bytes]) -> np.ndarray:
 
 
 def _united(table: pa.Table, least: int) -> pa.Table:
-    """The phrases of one range with at least ``least`` occurrences."""
-    whole = Transducer.union([Transducer.loads(d) for d in table["data"].to_pylist()])
+    """The phrases of one range with at least ``least`` occurrences, or (head 0) the words of their codes."""
     head = table["head"][0].as_py()
+    if head == 0:
+        spelled = {c: (lang, w) for lang, words in map(pickle.loads, table["data"].to_pylist()) for c, w in words}
+        codes = [c.to_bytes(8, "little") for c in spelled]
+        return _counted(table, codes, [0] * len(codes), [lang for lang, _ in spelled.values()], [w.decode("utf-8", "replace") for _, w in spelled.values()])
+    whole = Transducer.union([Transducer.loads(d) for d in table["data"].to_pylist()])
     phrases, counts = [], []
     # Shorter prefixes also stand in other ranges; their own transducers count them.
     for depth in range(head - 1, LONGEST if head == 3 else head):
         often = whole.weights[depth] >= least
         phrases += _phrase_bytes(np.pad(whole.paths(depth)[often], ((0, 0), (0, LONGEST - depth - 1))))
         counts.append(whole.weights[depth][often])
-    n = len(phrases)
-    return pa.table({
-        "head": pa.array([head] * n, pa.int32()), "range": pa.array([table["range"][0].as_py()] * n, pa.int32()),
-        "phrase": pa.array(phrases, pa.binary()), "a": pa.array(np.concatenate(counts), pa.int64()),
-    })
+    return _counted(table, phrases, np.concatenate(counts), [None] * len(phrases), [None] * len(phrases))
+
+
+def _counted(group: pa.Table, phrases: list[bytes], a, lang: list, word: list) -> pa.Table:
+    place = {c: pa.array(group[c].to_pylist()[:1] * len(phrases), pa.int32()) for c in ("head", "range")}
+    return pa.table(place | {"phrase": pa.array(phrases, pa.binary()), "a": pa.array(a, pa.int64()), "lang": pa.array(lang, pa.string()), "word": pa.array(word, pa.string())})
 
 
 def _parts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -329,17 +340,17 @@ def mine(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 3
     """
     context = docs.sparkSession.sparkContext
     rows = docs.where(F.length(text) > 0).select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text_bytes"))
-    buckets = stored(rows.mapInArrow(_bucket_counts, "part int, counts binary, words long"))
-    ranges = (buckets.agg(F.sum("words")).first()[0] or 0) // RANGE_WORDS + 1
-    often = buckets.where("part >= 0").groupBy("part").applyInArrow(lambda t: _frequent_buckets(t, least), "part int, bits binary")
+    buckets = stored(rows.mapInArrow(_bucket_counts, "part int, counts binary, lang string, n long"))
+    ranges = (buckets.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS + 1
+    often = buckets.where("part >= 0").select("part", "counts").groupBy("part").applyInArrow(lambda t: _frequent_buckets(t, least), "part int, bits binary")
     bits = np.zeros(1 << BUCKET_BITS - 3, np.uint8)  # of a fixed size, whatever the table's
     for r in often.collect():
         bits[r.part << PART_BITS - 3:r.part + 1 << PART_BITS - 3] = np.frombuffer(r.bits, np.uint8)
     filter_bits = context.broadcast(bits)
 
-    shards = stored(rows.mapInArrow(lambda it: _shards(it, filter_bits.value, ranges), _SHARD))
-    counts = stored(shards.where("head > 0").select("head", "range", "data").groupBy("head", "range").applyInArrow(
-        lambda t: _united(t, least), "head int, range int, phrase binary, a long"))
+    shards = rows.mapInArrow(lambda it: _shards(it, filter_bits.value, ranges), _SHARD)
+    found = stored(shards.groupBy("head", "range").applyInArrow(lambda t: _united(t, least), _COUNTED))
+    counts = found.where("head > 0").select("head", "range", "phrase", "a")
 
     longer = counts.where(F.length("phrase") > 8)
     parts = stored(longer.select("phrase").mapInArrow(lambda it: _parts(it, ranges), "phrase binary, cut int, side int, part binary, head int, range int"))
@@ -357,10 +368,10 @@ def mine(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 3
     around = around.groupBy("phrase").agg(F.max("longer_a").alias("longer_a"))
     alone = best.join(around, "phrase", "left").where(F.coalesce(wide("longer_a") * 100 < wide("a") * covered, F.lit(True)))
 
-    names = shards.where("head = 0").select(F.col("data").alias("code"), "lang", "word").distinct()
+    names = found.where("head = 0").select(F.col("phrase").alias("code"), "lang", "word")
     spelled = alone.select("phrase", F.posexplode(F.expr("transform(sequence(0, int(length(phrase) / 8) - 1), i -> substring(phrase, i * 8 + 1, 8))")).alias("at", "code"))
     spelled = spelled.join(names, "code").groupBy("phrase").agg(F.max("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
-    sizes = shards.where("head = -1").groupBy("lang").agg(F.sum("n").alias("n"))
-    found = alone.join(spelled, "phrase").select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "best.l", "best.r", "best.score").join(sizes, "lang")
+    sizes = buckets.where("part = -1").groupBy("lang").agg(F.sum("n").alias("n"))
+    ranked = alone.join(spelled, "phrase").select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "best.l", "best.r", "best.score").join(sizes, "lang")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return found.withColumn("rank", place).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.withColumn("rank", place).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
