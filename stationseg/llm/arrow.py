@@ -12,20 +12,20 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 8 << 20
 
 
-def byte_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches into blocks of about BLOCK_BYTES of text.
+def byte_blocks(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut batches into blocks of about ``most`` (by default BLOCK_BYTES) bytes of text.
 
     The last column is binary (a text cast to binary). Yields each block with its
     texts; a null is an empty text.
     """
     for batch in batches:
-        for part in _cut(batch, pc.binary_length(batch.columns[-1]), BLOCK_BYTES):
+        for part in _cut(batch, pc.binary_length(batch.columns[-1]), most or BLOCK_BYTES):
             yield part, [v or b"" for v in part.columns[-1].to_pylist()]
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_blocks(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """The same with decoded texts; bytes that are not UTF-8 become U+FFFD."""
-    for part, texts in byte_blocks(batches):
+    for part, texts in byte_blocks(batches, most):
         yield part, [t.decode("utf-8", "replace") for t in texts]
 
 

@@ -30,12 +30,15 @@ from stationseg.llm.arrow import int_lists, list_blocks, replace_last, text_bloc
 #: Split pattern of the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Several Python workers share an executor, so each keeps little at a time.
+#: Bytes of text encoded at a time.
+ENCODED_BYTES = 1 << 20
 #: Encodings kept by a Python worker; a full cache starts anew.
-CACHED_CHUNKS = 900_000
+CACHED_CHUNKS = 400_000
 #: Distinct words encoded by one recursive query.
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 10_000
 #: Token rows that one decoding query puts in order.
-TOKENS_PER_QUERY = 1_000_000
+TOKENS_PER_QUERY = 250_000
 #: The query repeats a word's rows for every contraction, so its cost grows with
 #: the square of the length; longer words are contracted over a heap instead.
 QUERY_WORD_BYTES = 256
@@ -76,32 +79,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-class Encoder:
-    """Encodes and decodes texts by one rank table; lives as long as the Python worker."""
+class Database:
+    """An in-memory database of one Python worker, which never writes to its disk."""
+
+    def __init__(self):
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": ""})
+
+    def table(self, name: str, **columns) -> None:
+        self.db.register("incoming", pa.table({k: pa.array(v) for k, v in columns.items()}))
+        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
+        self.db.unregister("incoming")
+
+
+class Encoder(Database):
+    """Encodes texts by one rank table; lives as long as the Python worker."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
+        super().__init__()
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.known = np.zeros(max(ranks.values()) + 2, bool)  # the last stands for ids out of range
-        self.known[list(ranks.values())] = True
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes | None] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         # The query relies on joins that keep the order of their left side.
         self.db.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         pairs = np.array(
             [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks],
             np.int32,
         ).reshape(-1, 3)
-        self._table("merges", a=pairs[:, 0], b=pairs[:, 1], merged=pairs[:, 2])
-        # One character per byte, so that tokens that end inside a character stay apart.
-        self._table("vocabulary", tok=np.array(list(ranks.values()), np.int32), piece=[t.decode("latin-1") for t in ranks])
-
-    def _table(self, name: str, **columns) -> None:
-        self.db.register("incoming", pa.table({k: pa.array(v) for k, v in columns.items()}))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
-        self.db.unregister("incoming")
+        self.table("merges", a=pairs[:, 0], b=pairs[:, 1], merged=pairs[:, 2])
 
     def _by_query(self, words: list[bytes]) -> list[bytes]:
         """Packed tokens of each word, from the recursive query."""
@@ -195,6 +201,17 @@ class Encoder:
         self.words.clear()
         return packed
 
+
+class Decoder(Database):
+    """Turns tokens back into bytes; lives as long as the Python worker."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.known = np.zeros(max(ranks.values()) + 2, bool)  # the last stands for ids out of range
+        self.known[list(ranks.values())] = True
+        # One character per byte, so that tokens that end inside a character stay apart.
+        self.table("vocabulary", tok=np.array(list(ranks.values()), np.int32), piece=[t.decode("latin-1") for t in ranks])
+
     def decode(self, tokens: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Bytes of each row's tokens; ``offsets`` bound the rows."""
         lengths = np.diff(offsets)
@@ -213,31 +230,31 @@ class Encoder:
         return out
 
 
-_ENCODERS: dict[tuple[str, str], Encoder] = {}
+_CODERS: dict[tuple, Encoder | Decoder] = {}
 
 
-def _worker_encoder(ranks: Broadcast, pattern: str) -> Encoder:
-    """The worker's encoder, made once for a rank table and kept between tasks."""
+def _worker_coder(make: type[Encoder] | type[Decoder], ranks: Broadcast, *options: str) -> Encoder | Decoder:
+    """The worker's encoder or decoder, made once for a rank table and kept between tasks."""
     content = ranks.value
-    key = (hashlib.sha256(content).hexdigest(), pattern)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(pickle.loads(content), pattern)
-    return _ENCODERS[key]
+    key = (make, hashlib.sha256(content).hexdigest(), *options)
+    if key not in _CODERS:
+        _CODERS.clear()
+        _CODERS[key] = make(pickle.loads(content), *options)
+    return _CODERS[key]
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str) -> Iterator[pa.RecordBatch]:
-    encoder = _worker_encoder(ranks, pattern)
-    for block, texts in text_blocks(batches):
+    encoder = _worker_coder(Encoder, ranks, pattern)
+    for block, texts in text_blocks(batches, ENCODED_BYTES):
         yield replace_last(block, tokens=int_lists(encoder.encode(texts)))
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str) -> Iterator[pa.RecordBatch]:
-    encoder = _worker_encoder(ranks, pattern)
+def _decode_batches(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    decoder = _worker_coder(Decoder, ranks)
     for block in list_blocks(batches, TOKENS_PER_QUERY):
         lists = block.columns[-1]
         lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        bodies = encoder.decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
+        bodies = decoder.decode(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
         yield replace_last(block, body=pa.array(bodies, pa.binary()))
 
 
@@ -261,4 +278,4 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], keep: list[str], tokens:
     table = encoded.sparkSession.sparkContext.broadcast(pickle.dumps(ranks))
     rows = encoded.select(*keep, F.col(tokens).alias("token_ids"))
     schema = encoded.select(*keep).schema.add("body", BinaryType())
-    return rows.mapInArrow(lambda it: _decode_batches(it, table, SPLIT_PATTERN), schema)
+    return rows.mapInArrow(lambda it: _decode_batches(it, table), schema)
