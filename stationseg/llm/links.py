@@ -46,14 +46,33 @@ def components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(roots)
 
 
-def blocks(rows: DataFrame, group: list[str], most: int) -> DataFrame:
+#: Hash values of the id filter: one bit each, 8 MiB in all.
+ID_BITS = 1 << 26
+
+
+def with_ids_of(rows: DataFrame, ids: DataFrame, id: str = "id") -> DataFrame:
+    """The rows whose id may be among ``ids``, found without a shuffle of the rows.
+
+    The ids' hash values become bitmaps of a fixed total size, which are broadcast. All
+    rows with one of the ids pass, and few others unless the ids are many more than bits.
+    """
+    value = F.pmod(F.xxhash64(id), F.lit(ID_BITS))
+    bitmaps = ids.select(value.alias("v")).groupBy(F.bitmap_bucket_number("v").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("v")).alias("bits"))
+    place = F.bitmap_bit_position("id_hash")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("id_hash", value).join(F.broadcast(bitmaps), F.bitmap_bucket_number("id_hash") == F.col("bucket"))
+    return found.where(byte.bitwiseAND(F.expr("shiftleft(1, int(bitmap_bit_position(id_hash) % 8))")) != 0).select(rows.columns)
+
+
+def blocks(rows: DataFrame, group: list[str], most: int, members: DataFrame | None = None) -> DataFrame:
     """Deal the rows of each group into blocks in which every pair of rows meets.
 
     A group of up to ``most`` rows is one block (``part_a`` = ``part_b`` = 0). A larger
     one is cut into parts and every two parts make a block, so no task holds a whole
     large group. ``part`` tells a row's own part; the rows of a block stand together.
+    ``members`` may give the groups' rows from a smaller table, to be counted instead.
     """
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / most).cast("int").alias("parts")).where("parts > 1")
+    sizes = (rows if members is None else members).groupBy(*group).agg(F.ceil(F.count("*") / most).cast("int").alias("parts")).where("parts > 1")
     dealt = rows.join(sizes, group, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     # The row's values, not its place, decide its part, so a lost task repeats the same split.
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationseg.llm.arrow import byte_blocks
-from stationseg.llm.links import blocks, components, local_roots, per_block, stored
+from stationseg.llm.links import blocks, components, local_roots, per_block, stored, with_ids_of
 
 #: Ratio of the largest to the smallest size in a size class. Over 1 / similarity, a set
 #: appears in two classes at most.
@@ -190,14 +190,14 @@ def _linked(block: pa.Table, threshold: float) -> pa.RecordBatch:
     row, column = np.repeat(np.arange(len(ids)), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(ids), len(ids)), np.float32)
+    overlap = np.zeros((len(ids), len(ids)))  # doubles, which are exact for all counts
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
         i, j = np.searchsorted(column, [start, start + BLOCK_COLUMNS])
         part = np.zeros((len(ids), int(column[j - 1]) - start + 1), np.float32)
         part[row[i:j], column[i:j] - start] = 1
         overlap += part @ part.T
     percent = round(threshold * 100)
-    a, b = np.nonzero((100 + percent) * overlap >= percent * (sizes[:, None] + sizes).astype(np.float32))
+    a, b = np.nonzero((100 + percent) * overlap >= percent * (sizes[:, None] + sizes))
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[local_roots(len(ids), a, b)])], ["id", "other"])
 
 
@@ -217,9 +217,11 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id: str
 
     maybe = found.where("kind = 'code'").select("id", "other").distinct()
     families = components(maybe).withColumnRenamed("root", "family")
-    sets = rows.join(families, rows.id == families.node).select("id", "family", "text_bytes").mapInArrow(lambda it: _sets(it, n), "id long, family long, grams binary")
+    # Most texts have no candidate, so they are left out before the texts are shuffled.
+    candidates = with_ids_of(rows, families.select(F.col("node").alias("id")))
+    sets = candidates.join(families, candidates.id == families.node).select("id", "family", "text_bytes").mapInArrow(lambda it: _sets(it, n), "id long, family long, grams binary")
     key = ["family", "part_a", "part_b"]
-    near = blocks(sets, ["family"], BLOCK_ROWS).mapInArrow(lambda it: per_block(it, key, lambda t: _linked(t, threshold)), "id long, other long")
+    near = blocks(sets, ["family"], BLOCK_ROWS, families).mapInArrow(lambda it: per_block(it, key, lambda t: _linked(t, threshold)), "id long, other long")
     groups = components(near.unionAll(found.where("kind = 'same'").select("id", "other")))
     sizes = found.where("kind = 'size'").select("id", F.col("other").alias("n_shingles"))
     return sizes.join(groups, sizes.id == groups.node, "left").select(F.col("id").alias(id), "n_shingles", F.coalesce("root", "id").alias("component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from stationseg.llm import hnsw, host_trust, links, source_mix, vector_dedup
+from stationseg.llm import hnsw, host_trust, links, shingle_join, source_mix, vector_dedup
 
 
 def test_targets_and_mix(spark):
@@ -88,3 +88,21 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in links.components(edges).collect()}
     assert got == {i: 0 for i in range(41)} | {90: 90, 91: 90}
+
+
+def test_rows_are_found_by_the_bits_of_their_ids(spark, monkeypatch):
+    rows = spark.range(5000).withColumn("text", F.lit("x"))
+    ids = spark.range(0, 10_000, 7)
+    assert {r.id for r in links.with_ids_of(rows, ids).collect()} == set(range(0, 5000, 7))
+    monkeypatch.setattr(links, "ID_BITS", 64)  # a full filter loses nothing
+    assert links.with_ids_of(rows, ids).count() == 5000 and links.with_ids_of(rows, ids.where("id < 0")).count() == 0
+
+
+def test_overlaps_of_large_sets_are_compared_exactly():
+    import pyarrow as pa
+
+    shared = np.arange(900_001, dtype=np.uint64)
+    for extra, linked in ((100_000, True), (100_001, False)):  # a similarity of 0.9 and just below
+        other = np.concatenate([shared[:900_000], np.arange(1 << 40, (1 << 40) + extra, dtype=np.uint64)])
+        block = pa.table({"id": [1, 2], "grams": [shared[:900_000].tobytes(), other.tobytes()]})
+        assert shingle_join._linked(block, 0.9)["other"].to_pylist() == [1, 1 if linked else 2]
