@@ -9,13 +9,13 @@ length of a text is the sum over its words. The language with the shortest code
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -28,7 +28,7 @@ UNKNOWN = "und"
 #: Words whose code lengths a task keeps; a full cache starts anew.
 CACHED_WORDS = 900_000
 WORDS_AT_ONCE = 20_000
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _contexts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,6 +86,8 @@ class Model:
 def fit(samples: dict[str, list[str]]) -> Model:
     """Context trees from sample texts of each language."""
     model = Model(sorted(samples))
+    if not samples:
+        return model
     seen = []
     for language in model.languages:
         words = Counter(w for text in samples[language] for w in text.split()) or Counter([""])
@@ -123,10 +125,11 @@ def train(docs: DataFrame, use: Column | None = None, docs_per_language: int = 3
     """Fit a model on a bounded sample: up to ``docs_per_language`` labelled rows of
     each ``lang``, chosen by a hash of ``doc_id`` among the rows that ``use`` admits.
 
-    Rows with a null text or lang, or over ``longest`` characters, are not drawn.
+    Rows with a null text or lang are not drawn. Of a text, up to ``longest`` characters
+    are learned. Without any such row the model knows no language.
     """
-    rows = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.length("text") <= longest))
-    rows = (rows.where(use) if use is not None else rows).select("doc_id", "lang", "text")
+    rows = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    rows = (rows.where(use) if use is not None else rows).select("doc_id", "lang", F.left("text", F.lit(longest)).alias("text"))
     # Of a large language only about twice the rows wanted are ranked, so it never meets in one task.
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 0.5) / float(1 << 53)
     counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n")))
@@ -145,6 +148,8 @@ def _predict_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterato
     bits = np.zeros((0, len(model.languages)), np.float32)
     for block, texts in text_blocks(batches):
         rows = [t.split() if _LETTER.search(t) else [] for t in texts]
+        if not model.languages:
+            rows = [[] for _ in texts]
         new = [w for w in set().union(*rows) if w not in place]
         if len(place) + len(new) > CACHED_WORDS:
             place, bits = {}, bits[:0]
@@ -153,7 +158,7 @@ def _predict_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterato
         bits = np.concatenate([bits, *(model.word_bits(new[i:i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE))])
         names, scores = [], []
         for words in rows:
-            if not words or not model.languages:
+            if not words:
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
@@ -168,7 +173,8 @@ def predict(docs: DataFrame, model: Model, keep: list[str], text: str = "text")
     """The ``keep`` columns of each row with ``lang_pred`` and ``lang_score``.
 
     The score is the language's share of probability among all learned ones.
-    A text that is null or has no letters is ``und`` with score 0. Rows map one
+    A text that is null or has no letters is ``und`` with score 0, and so is every
+    text if the model knows no language. An empty table gives an empty one. Rows map one
     to one, repeated ones too; only ``text`` decides.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

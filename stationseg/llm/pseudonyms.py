@@ -151,9 +151,10 @@ def _date(text: str, key: bytes) -> str | None:
 
 
 def _mail(text: str, key: bytes) -> str:
-    """The name and all of the domain but its last part."""
+    """The name and all of the domain but its last part; signs before the name stay."""
     body, dot, last = text.rpartition(".")
-    return permute_characters(body, key, "mail") + dot + last
+    name = body.lstrip("._+%-")
+    return body[:len(body) - len(name)] + permute_characters(name, key, "mail") + dot + last
 
 
 def _secret(text: str, key: bytes) -> str:
@@ -162,7 +163,7 @@ def _secret(text: str, key: bytes) -> str:
 
 #: Each kind of value: where it may stand, and the function that validates and replaces it.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"(?<![\w.+-])[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
+    "mail": (r"(?<![\w.+%-])[\w.+%-]*[\w]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     "account": (r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _account),
     "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     "phone": (r"(?:(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|(?<![\w(])\(\d{3}\)|(?<![\w-])\d{3}(?=[ .-]\d{3}[ .-]))[ .-]?\d{3}[ .-]?\d{4}(?!\w)", _phone),

@@ -6,6 +6,7 @@ Every function takes the session and the folder that holds the Parquet tables.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +60,14 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_trust.judge(_table(spark, data_dir, "pages"), PAGE_RULES, ["page_id"])
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: bytes = b"replace this key by a secret one") -> DataFrame:
+def pseudonym_key() -> bytes:
+    """The secret of the variable PSEUDONYM_KEY; without it a new one, so that only this run's values link."""
+    return os.environ["PSEUDONYM_KEY"].encode() if os.environ.get("PSEUDONYM_KEY") else secrets.token_bytes(32)
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document's text with its personal data replaced by pseudonyms."""
-    clean = pseudonyms.replace_personal_data(_table(spark, data_dir, "documents"), key, ["doc_id"])
+    clean = pseudonyms.replace_personal_data(_table(spark, data_dir, "documents"), key or pseudonym_key(), ["doc_id"])
     return clean.withColumnRenamed("clean_text", "text")
 
 

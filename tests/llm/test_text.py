@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -156,3 +157,23 @@ def test_similar_groups_link_sets_of_very_different_sizes(spark):
     texts = [" ".join(words[at:at + n]) for at, sizes in ((0, (100, 150)), (500, (100, 199)), (1000, (100, 201)), (2000, (9, 14))) for n in sizes]
     got = shingle_join.similar_groups(rows(spark, texts), n=1, threshold=0.5).collect()
     assert [r.component_id for r in sorted(got)] == [0, 0, 2, 2, 4, 5, 6, 6]
+
+
+def test_percent_encoded_text_takes_no_time():
+    # The texts and addresses are made up for this test.
+    text = "%D0%BF%D1%80" * 90_000
+    start = time.perf_counter()
+    assert pseudonyms.pseudonymise(text + " a@b", b"key of a test")[1] == 0
+    assert time.perf_counter() - start < 2
+    plain, signs = (pseudonyms.pseudonymise(t, b"key of a test")[0] for t in ("ann.b@mail.example.com", "%.ann.b@mail.example.com"))
+    assert signs == "%." + plain and "ann" not in plain
+
+
+def test_languages_without_labels_letters_or_short_texts(spark):
+    long = [(1, "aa", "banana bandana ananas " * 9000), (2, "bb", "kiwi wiki kilo tiki " * 9000), (3, None, "bandana"), (4, None, "\u00b2 \u00bd \u2460")]
+    docs = spark.createDataFrame(long, "doc_id long, lang string, text string")
+    found = ppm_language.predict(docs, ppm_language.train(docs), ["doc_id"]).collect()
+    assert [r.lang_pred for r in sorted(found)] == ["aa", "bb", "aa", "und"]
+    unlabelled = docs.where("lang IS NULL")
+    assert {(r.lang_pred, r.lang_score) for r in ppm_language.predict(unlabelled, ppm_language.train(unlabelled), ["doc_id"]).collect()} == {("und", 0.0)}
+    assert ppm_language.predict(docs.where("doc_id > 9"), ppm_language.train(docs.where("doc_id > 9")), ["doc_id"]).count() == 0
