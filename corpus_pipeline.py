@@ -11,23 +11,30 @@ from pyspark.sql import functions as F
 
 from stationseg.llm import bpe, ppm_language, pseudonyms, shingle_join, source_mix
 from stationseg.llm.links import stored
-from stationseg.llm.queries import quality_weights, tokenizer_path
+from stationseg.llm.queries import pseudonym_key, quality_weights, tokenizer_path
 
-PSEUDONYM_KEY = b"replace this key by a secret one"
 #: Share of probability from which the text decides the language against its label.
 CLEAR = 0.99
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each row as one value ``document`` beside the columns that a stage works with.
+
+    So no column of the table can clash with one that a stage adds.
+    """
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), *columns)
+
+
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a known language, with ``lang`` as their text tells it.
 
     Where the text leaves doubt, an existing ``lang`` stands. Texts that are null
-    or have no letters go.
+    or have no letters go, and all texts if no document has a ``lang`` to learn from.
     """
-    found = ppm_language.predict(docs, ppm_language.train(docs), docs.columns)
+    found = ppm_language.predict(packed(docs, "lang", "text"), ppm_language.train(docs), ["document", "lang"])
     kept = found.where(F.col("lang_pred") != ppm_language.UNKNOWN)
     lang = F.when(F.col("lang_score") >= CLEAR, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
-    return kept.withColumn("lang", lang).select(docs.columns)
+    return kept.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,24 +44,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     own: of repeated rows one stays, and different texts with one ``doc_id`` all stay.
     """
     # Stored, so that a row has the same number each time it is read.
-    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()))
-    groups = shingle_join.similar_groups(rows, n=5, threshold=0.8, id="row_id").join(rows.select("row_id", "doc_id"), "row_id")
+    rows = stored(packed(docs).withColumn("row_id", F.monotonically_increasing_id()))
+    parts = rows.select("row_id", "document.doc_id", "document.text")
+    groups = shingle_join.similar_groups(parts, n=5, threshold=0.8, id="row_id").join(parts.select("row_id", "doc_id"), "row_id")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")).alias("first"))
     copies = rows.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti")
-    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
+    return rows.join(copies, "row_id", "left_anti").select("document.*")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    clean = pseudonyms.replace_personal_data(docs, PSEUDONYM_KEY, [c for c in docs.columns if c != "text"])
-    return clean.withColumnRenamed("clean_text", "text").select(docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    clean = pseudonyms.replace_personal_data(docs.select(others.alias("document"), "text"), pseudonym_key(), ["document"])
+    return clean.select(*[F.col("clean_text" if c == "text" else f"document.`{c}`").alias(c) for c in docs.columns])
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source up to its target; a document stands once for every time it is taken."""
-    labelled = docs.withColumn("size", source_mix.word_count("text")).join(quality_weights(spark, data_dir), "doc_id", "left")
-    mixed = source_mix.mix(labelled, docs.columns, [3, 1, 2], quality=F.col("weight"))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = packed(docs, "doc_id", "source", source_mix.word_count("text").alias("size"))
+    labelled = rows.join(quality_weights(spark, data_dir), "doc_id", "left")
+    mixed = source_mix.mix(labelled, ["document"], [3, 1, 2], quality=F.col("weight"))
+    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
