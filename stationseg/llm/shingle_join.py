@@ -170,10 +170,14 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _with_sets(block: pa.Table, shingler: Shingler) -> pa.Table:
+    """A row block with the n-grams of its texts, which take more room than the texts themselves."""
+    return pa.table({"id": block["id"], "grams": pa.array([shingler(t or b"").tobytes() for t in block["text_bytes"].to_pylist()], pa.binary())})
+
+
+def _linked_blocks(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
     shingler = Shingler(n)
-    for block, texts in byte_blocks(batches):
-        yield pa.RecordBatch.from_arrays([*block.columns[:-1], pa.array([shingler(t).tobytes() for t in texts], pa.binary())], [*block.schema.names[:-1], "grams"])
+    return per_block(batches, ["family", "part_a", "part_b"], lambda block: _linked(_with_sets(block, shingler), threshold))
 
 
 def _linked(block: pa.Table, threshold: float) -> pa.RecordBatch:
@@ -219,9 +223,8 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id: str
     families = components(maybe).withColumnRenamed("root", "family")
     # Most texts have no candidate, so they are left out before the texts are shuffled.
     candidates = with_ids_of(rows, families.select(F.col("node").alias("id")))
-    sets = candidates.join(families, candidates.id == families.node).select("id", "family", "text_bytes").mapInArrow(lambda it: _sets(it, n), "id long, family long, grams binary")
-    key = ["family", "part_a", "part_b"]
-    near = blocks(sets, ["family"], BLOCK_ROWS, families).mapInArrow(lambda it: per_block(it, key, lambda t: _linked(t, threshold)), "id long, other long")
+    members = candidates.join(families, candidates.id == families.node).select("id", "family", "text_bytes")
+    near = blocks(members, ["family"], BLOCK_ROWS, families).mapInArrow(lambda it: _linked_blocks(it, n, threshold), "id long, other long")
     groups = components(near.unionAll(found.where("kind = 'same'").select("id", "other")))
     sizes = found.where("kind = 'size'").select("id", F.col("other").alias("n_shingles"))
     return sizes.join(groups, sizes.id == groups.node, "left").select(F.col("id").alias(id), "n_shingles", F.coalesce("root", "id").alias("component_id"))
