@@ -307,6 +307,23 @@ def build_member_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MEMBER_STATION).parquet(target)
 
 
+def repair_member_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs and stores the fact table: station numbers, re-extracted rows and member columns."""
+    from stationseg.operators.fact_repair import repair_member_station as repair
+
+    target = work_dir(spark, "facts", "member_station_repaired")
+    repair(_t(spark, data_dir).member_station()).write.parquet(target)
+    return spark.read.schema(MEMBER_STATION).parquet(target)
+
+
+def station_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily pump price per product beside those of its district."""
+    from stationseg.plans.prices import price_position
+
+    t = _t(spark, data_dir)
+    return price_position(t.fuel_txn(), t.station_master())
+
+
 # --- input quality ------------------------------------------------------------
 
 
@@ -567,6 +584,16 @@ def next_month_model_check(spark: SparkSession, data_dir: str, n_init: int = 10)
     return check_models(spark, _t(spark, data_dir).member_station(), info["root"], info["month"], params)
 
 
+def predict_customer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a station loses each of its repeat customers by the next month; saves the model."""
+    from stationseg.ml.customer_loss import LOSS_MODEL, predict_loss
+
+    t = _t(spark, data_dir)
+    scored, forest = predict_loss(t.member_station_prev(), t.member_station(), (PREVIOUS_REPORT_MONTH, REPORT_MONTH))
+    registry.save_model(spark, work_dir(spark, "models"), LOSS_MODEL, PREVIOUS_REPORT_MONTH, forest)
+    return scored
+
+
 def segment_drift_between_model_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station shares under two model months, side by side, with the change.
 

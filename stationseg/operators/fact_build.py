@@ -17,13 +17,18 @@ def unusable_approval():
     return F.col("amount").isNull() | ~F.coalesce(F.col("litres") > 0, F.lit(False))
 
 
+def latest_districts(master: DataFrame) -> DataFrame:
+    """Stations whose latest master row has an area code, with their district."""
+    latest = master.groupBy(F.col("dbr_reg_no").alias("reg_no")).agg(F.max_by("h_code", "upd_dttm").alias("h_code"))
+    return latest.where(F.col("h_code").isNotNull()).select("reg_no", F.substring("h_code", 1, 5).alias("gungu_cd"))
+
+
 def district_prices(pairs: DataFrame, master: DataFrame) -> DataFrame:
     """Per station with a district, the district's price per litre over all of ``pairs``.
 
     The district comes from the station's latest master row.
     """
-    latest = master.groupBy(F.col("dbr_reg_no").alias("reg_no")).agg(F.max_by("h_code", "upd_dttm").alias("h_code"))
-    districts = latest.where(F.col("h_code").isNotNull()).select("reg_no", F.substring("h_code", 1, 5).alias("gungu_cd"))
+    districts = latest_districts(master)
     sales = pairs.groupBy("reg_no").agg(F.sum("app_amt").alias("amt"), F.sum("oil_amt").alias("litres")).join(districts, "reg_no")
     prices = sales.groupBy("gungu_cd").agg((F.sum("amt") / F.sum("litres")).alias("gungu_avg_prc"))
     return districts.join(prices, "gungu_cd").select("reg_no", "gungu_avg_prc")
