@@ -31,7 +31,7 @@ one that reached the feed two days late.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -220,7 +220,7 @@ def pair_ledger(first: DataFrame) -> DataFrame:
     """
     cancels = F.col("apprv_cd") == "C"
     return first.select(F.when(cancels, F.col("orig_txn_id")).otherwise(F.col("txn_id")).alias("approval_id"),
-                        cancels.alias("cancels"), "reg_no", "member_no", *_visit_terms())
+                        cancels.alias("cancels"), "reg_no", "member_no", "txn_ts", *_visit_terms())
 
 
 def start_pair_ledger(spark: SparkSession, first_path: str, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -257,6 +257,35 @@ def pair_visit_counts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def new_repeat_customers(ledger: DataFrame, facts: DataFrame) -> DataFrame:
+    """Members who become a station's repeat customers, with the visit that makes them one.
+
+    A pair starts with the visits and litres of its fact row and gains those of the
+    ledger, in order of payment. A visit that is cancelled later does not count, whenever
+    the cancellation comes.
+    """
+    figures = ["reg_no", "member_no", "txn_ts", "amount", "litres"]
+    kept = ledger.where("approval_id IS NOT NULL").groupBy(F.col("approval_id").alias("txn_id")).agg(
+        F.max(F.when(~F.col("cancels"), F.struct(*figures))).alias("visit"), F.max("cancels").alias("cancelled"))
+    visits = kept.where("NOT cancelled AND visit.member_no IS NOT NULL AND visit.amount IS NOT NULL AND visit.litres > 0").select("txn_id", "visit.*")
+    start = facts.where(F.col("member_no").isNotNull()).groupBy("reg_no", "member_no").agg(
+        F.max(F.struct("app_cnt", F.coalesce("oil_amt", F.lit(0.0)).alias("oil_amt"))).alias("start"))
+    so_far = Window.partitionBy("reg_no", "member_no").orderBy("txn_ts", "txn_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = [F.coalesce("start.app_cnt", F.lit(0)), F.coalesce("start.oil_amt", F.lit(0.0))]
+    running = visits.join(start, ["reg_no", "member_no"], "left").select(
+        "reg_no", "member_no", "txn_ts", "txn_id", _is_repeat(*before).alias("was"),
+        (before[0] + F.count("*").over(so_far)).alias("app_cnt"), (before[1] + F.sum("litres").over(so_far)).alias("oil_amt"))
+    first = F.min(F.struct("txn_ts", "txn_id", "app_cnt", "oil_amt")).alias("v")
+    reached = running.where(~F.col("was") & _is_repeat(F.col("app_cnt"), F.col("oil_amt"))).groupBy("reg_no", "member_no").agg(first)
+    return reached.select("reg_no", "member_no", "v.txn_id", "v.txn_ts", "v.app_cnt", "v.oil_amt")
+
+
+def _is_repeat(visits: Column, litres: Column) -> Column:
+    each = litres / F.when(visits > 0, visits)
+    enough = (visits >= schemas.MIN_VISITS) & (each >= schemas.MIN_LITRES) & (each <= schemas.MAX_LITRES)
+    return F.coalesce(enough, F.lit(False))
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for available-now queries to finish (by default without a limit), re-raising a query's failure."""
     qs = queries if isinstance(queries, list) else [queries]
