@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes of text encoded at a time.
 ENCODED_BYTES = 1 << 20
 #: Encodings kept by a Python worker; a full cache starts anew.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 300_000
 #: Distinct words encoded by one recursive query.
 WORDS_PER_QUERY = 10_000
 #: Token rows that one decoding query puts in order.

@@ -32,6 +32,8 @@ BUCKET_BITS = 26
 PART_BITS = 20
 #: Words of the corpus for each range of prefixes.
 RANGE_WORDS = 4_000_000
+#: Bytes of text counted together; more of them repeat fewer phrases between shards.
+SHARD_BYTES = 8 << 20
 #: Bytes of one text that are split into words at a time.
 SEGMENT_BYTES = 4 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -80,7 +82,7 @@ def _segments(text: bytes) -> Iterator[bytes]:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    for block, texts in byte_blocks(batches):
+    for block, texts in byte_blocks(batches, SHARD_BYTES):
         groups: dict[str, list[bytes]] = {}
         for lang, text in zip(block.column(0).to_pylist(), texts):
             groups.setdefault(lang, []).append(text)

@@ -26,7 +26,7 @@ from stationseg.llm.links import stored
 ORDER = 4  # longest context, in bytes
 UNKNOWN = "und"
 #: Words whose code lengths a task keeps; a full cache starts anew.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 20_000
 _LETTER = regex.compile(r"\p{L}")
 

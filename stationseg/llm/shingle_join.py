@@ -25,6 +25,8 @@ from stationseg.llm.links import blocks, components, local_roots, per_block, sto
 CLASS_RATIO = 1.4
 #: Documents in one part of a family; two parts are compared at a time.
 BLOCK_ROWS = 2048
+#: Words whose hashes a task keeps; a full cache starts anew.
+CACHED_WORDS = 300_000
 #: N-grams multiplied at a time.
 BLOCK_COLUMNS = 2048
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -45,7 +47,7 @@ class Shingler:
         words = text.translate(_LOWER).split()  # at ASCII white space only
         if not words:
             return np.zeros(0, np.uint64)
-        if len(self.words) > 1_000_000:
+        if len(self.words) > CACHED_WORDS:
             self.words.clear()
         for w in [w for w in set(words) if w not in self.words]:
             self.words[w] = xxhash.xxh3_64_intdigest(w)
