@@ -1,9 +1,9 @@
 """Language-model scores from subword lattices.
 
 A word's letters span a lattice of vocabulary pieces. Unigram scores of the pieces
-weight all its segmentations, and a forward recursion in log space adds them up.
-Words seen in training are one more arc over the whole lattice. The pieces' scores
-come from the distinct training words, since the pieces must mostly explain new ones.
+weight all its segmentations, and a forward recursion in log space adds them up. The
+scores are learned from all training tokens: passes over their distinct words spread
+each word's count over its segmentations, and the pieces' sums give the next scores.
 """
 
 from __future__ import annotations
@@ -29,6 +29,13 @@ HELD_WORDS = 400_000
 #: Words with at least this share of all tokens are scored in every task; there are
 #: at most 1 / COMMON_SHARE of them, whatever the corpus. The rest are joined.
 COMMON_SHARE = 1e-5
+#: Passes that learn the pieces' scores.
+PASSES = 4
+#: Positions of a word whose pieces are held at a time, and characters of words of one length.
+PART, HELD_CHARACTERS = 4096, 1 << 16
+HASH_BASE = 0x9E3779B97F4A7C15
+#: Log probability of a character that a vocabulary without byte pieces cannot spell.
+NO_SPELLING = -20.0
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -43,29 +50,114 @@ def _readable(words: pa.Array) -> list[str]:
 
 
 class Lattice:
-    """Probability of a word from the scores of vocabulary pieces."""
-
-    def __init__(self, scores: dict[str, float], stop: float):
-        """``scores``: natural log probability by piece; ``stop``: of a word's end."""
-        self.scores, self.stop = scores, stop
-        self.longest = max(map(len, scores))
-        self.bytes = [scores.get(f"<0x{b:02X}>", -20.0) for b in range(256)]
-
-    def __call__(self, word: str) -> float:
-        text = MARK + word
-        forward = [0.0]
-        scores, longest, exp, log1p = self.scores, self.longest, math.exp, math.log1p
-        for end in range(1, len(text) + 1):
-            # A character can always be spelt by its bytes.
-            total = forward[end - 1] + sum([self.bytes[b] for b in text[end - 1].encode("utf-8", "replace")])
-            for start in range(max(0, end - longest), end):
-                score = scores.get(text[start:end])
-                if score is not None:
-                    score += forward[start]
-                    high, low = (score, total) if score > total else (total, score)
-                    total = high + log1p(exp(low - high))
-            forward.append(total)
-        return forward[-1] + self.stop
+    """Probabilities of words from the scores of vocabulary pieces.
+
+    A word is spelt by pieces in every way there is; a character without a piece of its
+    own is spelt by the byte pieces ``<0x00>`` to ``<0xFF>``. The word's first piece
+    holds the mark that opens it, so a text is its words' pieces and one end.
+    """
+
+    def __init__(self, pieces: list[str], scores: np.ndarray):
+        """``scores``: natural log probability of each piece."""
+        self.scores = scores
+        place = {p: i for i, p in enumerate(pieces)}
+        self.bytes = [place.get(f"<0x{b:02X}>", -1) for b in range(256)]
+        plain = np.array(sorted(set(range(len(pieces))) - set(self.bytes)), np.int32)
+        self.longest = max(len(pieces[i]) for i in plain)
+        hashes = np.array([self._hash(pieces[i]) for i in plain], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.places = hashes[order], plain[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[hashes >> np.uint64(44)] = True
+
+    @staticmethod
+    def _hash(piece: str) -> int:
+        value = 0
+        for c in piece:
+            value = (value * HASH_BASE + ord(c) + 1) % (1 << 64)
+        return value
+
+    def _spelling(self, character: int) -> list[int]:
+        return [self.bytes[b] for b in chr(character).encode() if self.bytes[b] >= 0]
+
+    def _arcs(self, codes: np.ndarray, prefix: np.ndarray, first: int, last: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Place and score of the piece that ends at each position and has each length; -1 if there is none."""
+        places = np.full((len(codes), last - first, longest), -1, np.int32)
+        for length in range(1, longest + 1):
+            low = max(first + 1, length)
+            if low > last:
+                break
+            hashes = prefix[:, low:last + 1] - prefix[:, low - length:last + 1 - length] * np.uint64(pow(HASH_BASE, length, 1 << 64))
+            row, at = np.nonzero(self.maybe[hashes >> np.uint64(44)])
+            wanted = hashes[row, at]
+            found = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            places[row, at + low - first - 1, length - 1] = np.where(self.hashes[found] == wanted, self.places[found], -1)
+        scores = np.where(places >= 0, self.scores[places], -np.inf)
+        lone = places[:, :, 0] < 0
+        if lone.any():
+            characters, which = np.unique(codes[:, first:last][lone], return_inverse=True)
+            scores[lone, 0] = np.array([self.scores[s].sum() if (s := self._spelling(c)) else NO_SPELLING for c in characters.tolist()])[which]
+        return places, scores
+
+    def _walk(self, codes: np.ndarray, times: np.ndarray | None, counts: np.ndarray | None) -> np.ndarray:
+        """Log probabilities of words of one length; adds expected piece counts to ``counts`` if given."""
+        many, n = codes.shape
+        prefix = np.zeros((many, n + 1), np.uint64)
+        for i in range(n):
+            prefix[:, i + 1] = prefix[:, i] * np.uint64(HASH_BASE) + codes[:, i] + np.uint64(1)
+        k = min(self.longest, n)
+        forward = np.full((many, k + n), -np.inf)  # position p stands in column k - 1 + p
+        forward[:, k - 1] = 0
+        for first in range(0, n, PART):
+            places, scores = self._arcs(codes, prefix, first, min(n, first + PART), k)
+            for end in range(first, min(n, first + PART)):
+                ways = forward[:, end:end + k][:, ::-1] + scores[:, end - first]
+                top = ways.max(axis=1)
+                forward[:, k + end] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+        if counts is not None:
+            # Each position hands its mass back over the arcs that lead to it, by their shares.
+            mass, used = np.zeros_like(forward), np.zeros_like(scores)
+            mass[:, -1] = times
+            for end in reversed(range(n)):
+                ways = forward[:, end:end + k][:, ::-1] + scores[:, end] - forward[:, k + end][:, None]
+                used[:, end] = np.exp(ways) * mass[:, k + end][:, None]
+                mass[:, end:end + k][:, ::-1] += used[:, end]
+            held = places >= 0
+            counts += np.bincount(places[held], used[held], len(counts))
+            lone = ~held[:, :, 0]
+            characters, which = np.unique(codes[lone], return_inverse=True)
+            for character, n_times in zip(characters.tolist(), np.bincount(which, used[lone, 0], len(characters)).tolist()):
+                for piece in self._spelling(character):
+                    counts[piece] += n_times
+        return forward[:, -1]
+
+    def _by_length(self, texts: list[str], times: np.ndarray | None = None, counts: np.ndarray | None = None) -> np.ndarray:
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        order = np.argsort(lengths, kind="stable")
+        out = np.zeros(len(texts))
+        start = 0
+        while start < len(order):
+            n = int(lengths[order[start]])
+            stop = min(int(np.searchsorted(lengths[order], n, "right")), start + max(1, HELD_CHARACTERS // n))
+            rows = order[start:stop]
+            codes = np.frombuffer("".join([texts[i] for i in rows]).encode("utf-32-le"), np.uint32).reshape(len(rows), n)
+            out[rows] = self._walk(codes, None if times is None else times[rows], counts)
+            start = stop
+        return out
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Natural log of the summed probability of all segmentations of each word."""
+        return self._by_length([MARK + w for w in words])
+
+    def expected_counts(self, words: list[str], times: list[int]) -> np.ndarray:
+        """How often each piece is used if every word occurs ``times`` and its segmentations share them.
+
+        Here words of over ``PART`` characters are read in parts, to bound the memory.
+        """
+        counts = np.zeros(len(self.scores))
+        parts = [((MARK + w)[i:i + PART], n) for w, n in zip(words, times) for i in range(0, len(w) + 1, PART)]
+        self._by_length([p for p, _ in parts], np.array([n for _, n in parts], float), counts)
+        return counts
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,20 +180,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _count_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    library = SentencePieceProcessor(model_proto=model)
-    total = np.zeros(library.vocab_size(), np.int64)
+def _count_pieces(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(len(lattice.scores))
     for batch in batches:
-        ids = library.encode(_readable(batch.column("word")), num_threads=1)
-        total += np.bincount(np.fromiter((i for x in ids for i in x), np.int64), minlength=len(total))
+        total += lattice.expected_counts(_readable(batch.column("word")), batch.column("n").to_pylist())
     at = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["piece", "n"])
 
 
+def learn_scores(words: DataFrame, pieces: list[str], texts: int, passes: int = PASSES) -> tuple[np.ndarray, float]:
+    """Natural log probabilities of the pieces and of a text's end.
+
+    ``words`` holds each training ``word`` with its count ``n``. The first pass takes
+    pieces to be the rarer the later they stand in the vocabulary.
+    """
+    context = words.sparkSession.sparkContext
+    counts = 1 / np.arange(10.0, 10.0 + len(pieces))
+    scores = np.log(counts / counts.sum())
+    total = 1.0
+    for _ in range(passes):
+        lattice = context.broadcast(Lattice(pieces, scores))
+        # At most one count for each piece of the vocabulary comes back from a task, and one in all.
+        found = words.mapInArrow(lambda it: _count_pieces(it, lattice.value), "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        counts = np.full(len(pieces), 0.1)
+        for r in found:
+            counts[r.piece] += r.n
+        total = counts.sum() + texts + 1
+        scores = np.log(counts / total)
+    return scores, math.log((texts + 1) / total)
+
+
 def _score_words(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = [lattice(w) / math.log(10) for w in _readable(batch.column("word"))]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "spelt"])
+        scores = lattice.log_probabilities(_readable(batch.column("word"))) / math.log(10)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "lm"])
 
 
 def _score_texts(batches: Iterator[pa.RecordBatch], common: dict[bytes, tuple[float, float]]) -> Iterator[pa.RecordBatch]:
@@ -139,26 +251,15 @@ def score(docs: DataFrame, held_out: Column, vocabulary_path: str, keep: list[st
     counted = rows.select("held_out", "text_bytes").mapInArrow(_count_words, "word binary, n long")
     words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
     texts = rows.where(~F.col("held_out")).count()
-    tokens, kinds, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
 
-    # At most one count for each piece of the vocabulary comes back from a task, and one in all.
-    pieces = words.where("n > 0").select("word").mapInArrow(lambda it: _count_pieces(it, model), "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
     library = SentencePieceProcessor(model_proto=model)
-    counts = np.full(library.vocab_size(), 0.1)
-    for r in pieces:
-        counts[r.piece] += r.n
-    total = counts.sum() + kinds + 1
-    scores = {library.id_to_piece(i): math.log(c / total) for i, c in enumerate(counts) if not library.is_control(i) and not library.is_unknown(i)}
-    lattice = spark.sparkContext.broadcast(Lattice(scores, math.log((kinds + 1) / total)))
-
-    # Words met once show how often the next one is new; only those are spelt.
-    new = (once + 1) / (tokens + 2)
-    seen = lambda n: n / max(tokens, 1) * (1 - new)
-    base = lambda n: F.log10((n + 1) / float(tokens + kinds + 1))
-    spelt = words.mapInArrow(lambda it: _score_words(it, lattice.value), "word binary, n long, spelt double")
-    known = stored(spelt.select("word", "n", base(F.col("n")).alias("base"), F.log10(seen(F.col("n")) + new * F.pow(F.lit(10.0), "spelt")).alias("seen"), (F.col("spelt") + math.log10(new)).alias("new"))
-                   .select("word", "n", "base", F.when(F.col("n") > 0, F.col("seen")).otherwise(F.col("new")).alias("lm")))
+    pieces = [library.id_to_piece(i) for i in range(library.vocab_size()) if not library.is_control(i) and not library.is_unknown(i)]
+    scores, end = learn_scores(words.where("n > 0"), pieces, texts)
+    lattice = spark.sparkContext.broadcast(Lattice(pieces, scores))
+    base = F.log10((F.col("n") + 1) / float(tokens + kinds + 1)).alias("base")
+    known = stored(words.mapInArrow(lambda it: _score_words(it, lattice.value), "word binary, n long, lm double").select("word", "n", base, "lm"))
     common = {bytes(r.word): (r.base, r.lm) for r in known.where(F.col("n") >= max(1.0, COMMON_SHARE * tokens)).collect()}
     common = spark.sparkContext.broadcast(common)
 
@@ -167,9 +268,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary_path: str, keep: list[st
     rest = scored.select("row", F.explode("rest").alias("word")).join(known, "word").groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("more"), F.sum("base").alias("more_base"), F.sum("lm").alias("more_lm"))
     end_base = math.log10((texts + 1) / (tokens + kinds + 1))
-    end = math.log10(max(seen(texts), new / (tokens + 2)))
     or_0 = lambda c: F.coalesce(c, F.lit(0))
     return scored.drop("rest").join(rest, "row", "left").select(
         *keep, "held_out", (F.col("words") + 1).alias("n_tokens"), (F.col("known") + or_0("more") + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + or_0("more_base") + end_base).alias("base_score"), (F.col("lm") + or_0("more_lm") + end).alias("score"),
+        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + or_0("more_base") + end_base).alias("base_score"), (F.col("lm") + or_0("more_lm") + end / math.log(10)).alias("score"),
     )

@@ -8,6 +8,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -62,20 +63,57 @@ def test_code_length_equals_a_plain_recursion(spark):
     assert [r.lang_pred for r in sorted(got)] == ["aa", "bb", "und", "und"]
 
 
-def test_lattice_sums_all_segmentations():
-    scores = {p: math.log(0.1 + 0.01 * i) for i, p in enumerate(["▁", "▁a", "a", "b", "ab", "▁ab", "ba"])}
-    lattice = lattice_lm.Lattice(scores, math.log(0.5))
-    text = "▁abab"
-    total = 0.0
+def segmentations(text, pieces):
+    """All ways to cut a text into pieces."""
     for cuts in itertools.product([0, 1], repeat=len(text) - 1):
-        pieces, last = [], 0
+        found, last = [], 0
         for i, cut in enumerate([*cuts, 1], 1):
             if cut:
-                pieces.append(text[last:i])
+                found.append(text[last:i])
                 last = i
-        if all(p in scores for p in pieces):
-            total += math.exp(sum(scores[p] for p in pieces))
-    assert lattice("abab") == pytest.approx(math.log(total * 0.5), abs=1e-6)
+        if all(p in pieces for p in found):
+            yield found
+
+
+PIECES = ["▁", "▁a", "a", "b", "ab", "▁ab", "ba", "<0xC3>", "<0xA9>"]
+
+
+def test_lattice_sums_all_segmentations(monkeypatch):
+    scores = np.log([0.1 + 0.01 * i for i in range(len(PIECES))])
+    of = dict(zip(PIECES, scores))
+    words = ["abab", "b", "", "abba", "bbbbbaab", "abab"]
+    ways = [[(w, math.exp(sum(of[p] for p in w))) for w in segmentations("▁" + word, of)] for word in words]
+    totals = [sum(p for _, p in way) for way in ways]
+    lattice = lattice_lm.Lattice(PIECES, scores)
+    assert lattice.log_probabilities(words) == pytest.approx(np.log(totals))
+    times = [3, 1, 2, 5, 1, 1]
+    want = [sum(n * p / total * w.count(piece) for way, total, n in zip(ways, totals, times) for w, p in way) for piece in PIECES]
+    assert lattice.expected_counts(words, times) == pytest.approx(want)
+    # A character without a piece is spelt by its bytes.
+    assert lattice.log_probabilities(["é"])[0] == pytest.approx(of["▁"] + of["<0xC3>"] + of["<0xA9>"])
+    assert lattice.expected_counts(["é"], [2]).tolist() == [2, 0, 0, 0, 0, 0, 0, 2, 2]
+    long = "ab" * 5000
+    whole = lattice.log_probabilities([long])
+    monkeypatch.setattr(lattice_lm, "PART", 7)
+    assert lattice.log_probabilities([*words, long]) == pytest.approx([*np.log(totals), *whole])
+
+
+def test_document_score_is_the_sum_over_segmentations(spark, monkeypatch):
+    path = tokenizer_path("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = [library.id_to_piece(i) for i in range(library.vocab_size()) if not library.is_control(i) and not library.is_unknown(i)]
+    docs = rows(spark, ["the cat sat", "The dog", None, "cats the"])
+    score = lambda: {r.doc_id: r.score for r in lattice_lm.score(docs, docs.doc_id == 3, path, ["doc_id"]).collect()}
+    words = spark.createDataFrame([(b"the", 2), (b"cat", 1), (b"sat", 1), (b"dog", 1)], "word binary, n long")
+    scores, end = lattice_lm.learn_scores(words, pieces, 3)
+    of = dict(zip(pieces, np.exp(scores)))
+    assert sum(of.values()) + math.exp(end) == pytest.approx(1)
+    chance = lambda word: sum(math.prod(of[p] for p in w) for w in segmentations("▁" + word, of))
+    want = {i: (sum(math.log(chance(w)) for w in text.split()) + end) / math.log(10) for i, text in enumerate(["the cat sat", "the dog", "", "cats the"])}
+    assert score() == pytest.approx(want)
+    # The pieces' scores decide the likelihood of known words too.
+    monkeypatch.setattr(lattice_lm, "learn_scores", lambda *_: (scores - 1, end))
+    assert all(score()[i] < want[i] - 0.8 for i in (0, 1, 3))
 
 
 def test_base_score_is_add_one_smoothing(spark):
