@@ -25,6 +25,7 @@ from stationseg.plans import analytics as an
 from stationseg.plans import movement as mv
 from stationseg.plans import profile as pf
 from stationseg.plans import report_parts as rp
+from stationseg.plans import suggestions as sug
 from stationseg.schemas import AXES, AXIS_BY_NAME, MEMBER_STATION, SHARE_COLUMNS
 from stationseg.operators.medians import approx_medians
 from stationseg.session import run_concurrently, work_dir
@@ -282,6 +283,18 @@ def station_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return mv.station_overlap(_t(spark, data_dir).member_station())
 
 
+def recommend_new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five stations for each member and month that the member doesn't use but may take up.
+
+    ``started`` tells for the earlier month whether the member used the station in the later one.
+    """
+    t = _t(spark, data_dir)
+    before, after = t.member_station_prev(), t.member_station()
+    then = sug.with_uptake(sug.suggest_stations(before), after).withColumn("md_yearmonth", F.lit(PREVIOUS_REPORT_MONTH))
+    now = sug.suggest_stations(after).withColumns({"started": F.lit(None).cast("int"), "md_yearmonth": F.lit(REPORT_MONTH)})
+    return then.unionByName(now).select("md_yearmonth", "member_no", "rank", "reg_no", "started")
+
+
 def station_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds the two latest reports to a stored history and follows each station's gap to the medians."""
     t = _t(spark, data_dir)
