@@ -30,12 +30,14 @@ HELD_WORDS = 400_000
 #: at most 1 / COMMON_SHARE of them, whatever the corpus. The rest are joined.
 COMMON_SHARE = 1e-5
 #: Passes that learn the pieces' scores.
-PASSES = 4
+PASSES = 2
 #: Positions of a word whose pieces are held at a time, and characters of words of one length.
 PART, HELD_CHARACTERS = 4096, 1 << 16
 HASH_BASE = 0x9E3779B97F4A7C15
 #: Log probability of a character that a vocabulary without byte pieces cannot spell.
 NO_SPELLING = -20.0
+#: Score of an arc that no piece fills; finite, since infinities slow the exponentials.
+RULED_OUT = -1e30
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -82,54 +84,60 @@ class Lattice:
 
     def _arcs(self, codes: np.ndarray, prefix: np.ndarray, first: int, last: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """Place and score of the piece that ends at each position and has each length; -1 if there is none."""
-        places = np.full((len(codes), last - first, longest), -1, np.int32)
+        places = np.full((last - first, longest, codes.shape[1]), -1, np.int32)
+        scores = np.full(places.shape, RULED_OUT)
         for length in range(1, longest + 1):
             low = max(first + 1, length)
             if low > last:
                 break
-            hashes = prefix[:, low:last + 1] - prefix[:, low - length:last + 1 - length] * np.uint64(pow(HASH_BASE, length, 1 << 64))
-            row, at = np.nonzero(self.maybe[hashes >> np.uint64(44)])
-            wanted = hashes[row, at]
+            hashes = prefix[low:last + 1] - prefix[low - length:last + 1 - length] * np.uint64(pow(HASH_BASE, length, 1 << 64))
+            at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+            wanted = hashes.ravel()[at]
             found = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-            places[row, at + low - first - 1, length - 1] = np.where(self.hashes[found] == wanted, self.places[found], -1)
-        scores = np.where(places >= 0, self.scores[places], -np.inf)
-        lone = places[:, :, 0] < 0
+            right = self.hashes[found] == wanted
+            position, word = np.divmod(at[right], codes.shape[1])
+            piece = self.places[found[right]]
+            places[position + low - first - 1, length - 1, word] = piece
+            scores[position + low - first - 1, length - 1, word] = self.scores[piece]
+        lone = places[:, 0] < 0
         if lone.any():
-            characters, which = np.unique(codes[:, first:last][lone], return_inverse=True)
-            scores[lone, 0] = np.array([self.scores[s].sum() if (s := self._spelling(c)) else NO_SPELLING for c in characters.tolist()])[which]
+            characters, which = np.unique(codes[first:last][lone], return_inverse=True)
+            scores[:, 0][lone] = np.array([self.scores[s].sum() if (s := self._spelling(c)) else NO_SPELLING for c in characters.tolist()])[which]
         return places, scores
 
     def _walk(self, codes: np.ndarray, times: np.ndarray | None, counts: np.ndarray | None) -> np.ndarray:
         """Log probabilities of words of one length; adds expected piece counts to ``counts`` if given."""
-        many, n = codes.shape
-        prefix = np.zeros((many, n + 1), np.uint64)
+        n, many = codes.shape
+        prefix = np.zeros((n + 1, many), np.uint64)
         for i in range(n):
-            prefix[:, i + 1] = prefix[:, i] * np.uint64(HASH_BASE) + codes[:, i] + np.uint64(1)
+            prefix[i + 1] = prefix[i] * np.uint64(HASH_BASE) + codes[i] + np.uint64(1)
         k = min(self.longest, n)
-        forward = np.full((many, k + n), -np.inf)  # position p stands in column k - 1 + p
-        forward[:, k - 1] = 0
+        forward = np.full((k + n, many), RULED_OUT)  # position p stands in row k - 1 + p
+        forward[k - 1] = 0
         for first in range(0, n, PART):
             places, scores = self._arcs(codes, prefix, first, min(n, first + PART), k)
             for end in range(first, min(n, first + PART)):
-                ways = forward[:, end:end + k][:, ::-1] + scores[:, end - first]
-                top = ways.max(axis=1)
-                forward[:, k + end] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+                fit = min(k, end + 1)
+                ways = forward[end + k - fit:end + k][::-1] + scores[end - first, :fit]
+                top = ways.max(axis=0)
+                forward[k + end] = top + np.log(np.exp(ways - top).sum(axis=0))
         if counts is not None:
             # Each position hands its mass back over the arcs that lead to it, by their shares.
             mass, used = np.zeros_like(forward), np.zeros_like(scores)
-            mass[:, -1] = times
+            mass[-1] = times
             for end in reversed(range(n)):
-                ways = forward[:, end:end + k][:, ::-1] + scores[:, end] - forward[:, k + end][:, None]
-                used[:, end] = np.exp(ways) * mass[:, k + end][:, None]
-                mass[:, end:end + k][:, ::-1] += used[:, end]
-            held = places >= 0
-            counts += np.bincount(places[held], used[held], len(counts))
-            lone = ~held[:, :, 0]
+                fit = min(k, end + 1)
+                ways = forward[end + k - fit:end + k][::-1] + scores[end, :fit] - forward[k + end]
+                used[end, :fit] = np.exp(ways) * mass[k + end]
+                mass[end + k - fit:end + k][::-1] += used[end, :fit]
+            held = np.flatnonzero(places.ravel() >= 0)
+            counts += np.bincount(places.ravel()[held], used.ravel()[held], len(counts))
+            lone = places[:, 0] < 0
             characters, which = np.unique(codes[lone], return_inverse=True)
-            for character, n_times in zip(characters.tolist(), np.bincount(which, used[lone, 0], len(characters)).tolist()):
+            for character, n_times in zip(characters.tolist(), np.bincount(which, used[:, 0][lone], len(characters)).tolist()):
                 for piece in self._spelling(character):
                     counts[piece] += n_times
-        return forward[:, -1]
+        return forward[-1]
 
     def _by_length(self, texts: list[str], times: np.ndarray | None = None, counts: np.ndarray | None = None) -> np.ndarray:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -140,7 +148,7 @@ class Lattice:
             n = int(lengths[order[start]])
             stop = min(int(np.searchsorted(lengths[order], n, "right")), start + max(1, HELD_CHARACTERS // n))
             rows = order[start:stop]
-            codes = np.frombuffer("".join([texts[i] for i in rows]).encode("utf-32-le"), np.uint32).reshape(len(rows), n)
+            codes = np.frombuffer("".join([texts[i] for i in rows]).encode("utf-32-le"), np.uint32).reshape(len(rows), n).T.copy()
             out[rows] = self._walk(codes, None if times is None else times[rows], counts)
             start = stop
         return out
@@ -180,33 +188,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _count_pieces(batches: Iterator[pa.RecordBatch], lattice: Lattice) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(len(lattice.scores))
+def read_pieces(model: bytes) -> tuple[list[str], np.ndarray]:
+    """The pieces that can spell words, and their ids in the vocabulary."""
+    library = SentencePieceProcessor(model_proto=model)
+    ids = [i for i in range(library.vocab_size()) if not library.is_control(i) and not library.is_unknown(i)]
+    return [library.id_to_piece(i) for i in ids], np.array(ids)
+
+
+def _count_pieces(batches: Iterator[pa.RecordBatch], model: bytes, lattice: Lattice | None) -> Iterator[pa.RecordBatch]:
+    """Uses of each piece in a task's words: in the vocabulary's own segmentation, or spread over the lattice's."""
+    library = SentencePieceProcessor(model_proto=model)
+    ids = read_pieces(model)[1]
+    total = np.zeros(len(ids))
     for batch in batches:
-        total += lattice.expected_counts(_readable(batch.column("word")), batch.column("n").to_pylist())
+        words, times = _readable(batch.column("word")), batch.column("n").to_pylist()
+        if lattice is None:
+            cut = library.encode(words, num_threads=1)
+            used = np.fromiter(chain.from_iterable(cut), np.int64)
+            total += np.bincount(used, np.repeat(np.array(times, float), [len(c) for c in cut]), library.vocab_size())[ids]
+        else:
+            total += lattice.expected_counts(words, times)
     at = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["piece", "n"])
 
 
-def learn_scores(words: DataFrame, pieces: list[str], texts: int, passes: int = PASSES) -> tuple[np.ndarray, float]:
+def learn_scores(words: DataFrame, model: bytes, texts: int, passes: int = PASSES) -> tuple[np.ndarray, float]:
     """Natural log probabilities of the pieces and of a text's end.
 
-    ``words`` holds each training ``word`` with its count ``n``. The first pass takes
-    pieces to be the rarer the later they stand in the vocabulary.
+    ``words`` holds each training ``word`` with its count ``n``. The vocabulary's own
+    segmentation gives the first scores; each pass then counts pieces by all segmentations.
     """
-    context = words.sparkSession.sparkContext
-    counts = 1 / np.arange(10.0, 10.0 + len(pieces))
-    scores = np.log(counts / counts.sum())
-    total = 1.0
-    for _ in range(passes):
-        lattice = context.broadcast(Lattice(pieces, scores))
+    pieces = read_pieces(model)[0]
+    lattice = words.sparkSession.sparkContext.broadcast(None)
+    for left in range(passes, -1, -1):
         # At most one count for each piece of the vocabulary comes back from a task, and one in all.
-        found = words.mapInArrow(lambda it: _count_pieces(it, lattice.value), "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        found = words.mapInArrow(lambda it: _count_pieces(it, model, lattice.value), "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
         counts = np.full(len(pieces), 0.1)
         for r in found:
             counts[r.piece] += r.n
         total = counts.sum() + texts + 1
         scores = np.log(counts / total)
+        if left:
+            lattice = words.sparkSession.sparkContext.broadcast(Lattice(pieces, scores))
     return scores, math.log((texts + 1) / total)
 
 
@@ -254,10 +277,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary_path: str, keep: list[st
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, kinds = tokens + texts, kinds + (texts > 0)
 
-    library = SentencePieceProcessor(model_proto=model)
-    pieces = [library.id_to_piece(i) for i in range(library.vocab_size()) if not library.is_control(i) and not library.is_unknown(i)]
-    scores, end = learn_scores(words.where("n > 0"), pieces, texts)
-    lattice = spark.sparkContext.broadcast(Lattice(pieces, scores))
+    scores, end = learn_scores(words.where("n > 0"), model, texts)
+    lattice = spark.sparkContext.broadcast(Lattice(read_pieces(model)[0], scores))
     base = F.log10((F.col("n") + 1) / float(tokens + kinds + 1)).alias("base")
     known = stored(words.mapInArrow(lambda it: _score_words(it, lattice.value), "word binary, n long, lm double").select("word", "n", base, "lm"))
     common = {bytes(r.word): (r.base, r.lm) for r in known.where(F.col("n") >= max(1.0, COMMON_SHARE * tokens)).collect()}

@@ -100,13 +100,13 @@ def test_lattice_sums_all_segmentations(monkeypatch):
 
 def test_document_score_is_the_sum_over_segmentations(spark, monkeypatch):
     path = tokenizer_path("piece_bpe_32k.model")
-    library = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = [library.id_to_piece(i) for i in range(library.vocab_size()) if not library.is_control(i) and not library.is_unknown(i)]
+    with open(path, "rb") as f:
+        model = f.read()
     docs = rows(spark, ["the cat sat", "The dog", None, "cats the"])
     score = lambda: {r.doc_id: r.score for r in lattice_lm.score(docs, docs.doc_id == 3, path, ["doc_id"]).collect()}
     words = spark.createDataFrame([(b"the", 2), (b"cat", 1), (b"sat", 1), (b"dog", 1)], "word binary, n long")
-    scores, end = lattice_lm.learn_scores(words, pieces, 3)
-    of = dict(zip(pieces, np.exp(scores)))
+    scores, end = lattice_lm.learn_scores(words, model, 3)
+    of = dict(zip(lattice_lm.read_pieces(model)[0], np.exp(scores)))
     assert sum(of.values()) + math.exp(end) == pytest.approx(1)
     chance = lambda word: sum(math.prod(of[p] for p in w) for w in segmentations("▁" + word, of))
     want = {i: (sum(math.log(chance(w)) for w in text.split()) + end) / math.log(10) for i, text in enumerate(["the cat sat", "the dog", "", "cats the"])}
