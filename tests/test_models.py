@@ -181,3 +181,19 @@ def test_new_data_in_the_same_folder_is_trained_anew(spark, sf0001, scratch):
 def test_training_partitions_follow_the_size():
     assert [tr.training_partitions(n) for n in (0, 1_340, 160_000, 10**8)] == [1, 1, 11, 68]
     assert 1_000 < tr.training_partitions(10**10) < 10_000
+
+
+def alike_rows(spark, n):
+    """Rows of the weekend axis: whole visits repeat often, and a share that hardly ever does decides the label."""
+    share = F.pmod(F.col("id") * 7919, F.lit(n)) / n
+    features = F.array((F.col("id") % 3).cast("double"), F.lit(5.0), share)
+    return spark.range(n, numPartitions=4).select(
+        F.lit("s").alias("reg_no"), F.col("id").cast("string").alias("member_no"), features.alias("features"),
+        F.array(F.lit(0.0), F.lit(0.0), (share > 0.4).cast("double")).alias("scaled"), (share > 0.4).cast("int").alias("label"))
+
+
+def test_clustering_a_large_table_takes_equal_points_once(spark):
+    points = tr.weighted_points(alike_rows(spark, 2_000), tr.TrainParams(single_rows=500)).collect()
+    assert sorted(p.weight for p in points) == [801.0, 1199.0]
+    centres, cost = tr.fit_kmeans(spark.createDataFrame(points), AXIS_BY_NAME["weekend"], 1, tr.TrainParams())
+    assert [c[2] for c in centres] == [0.0, 1.0] and cost == pytest.approx(0.0, abs=1e-9)
