@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from stationseg import catalog
@@ -197,3 +198,15 @@ def test_clustering_a_large_table_takes_equal_points_once(spark):
     assert sorted(p.weight for p in points) == [801.0, 1199.0]
     centres, cost = tr.fit_kmeans(spark.createDataFrame(points), AXIS_BY_NAME["weekend"], 1, tr.TrainParams())
     assert [c[2] for c in centres] == [0.0, 1.0] and cost == pytest.approx(0.0, abs=1e-9)
+
+
+def test_forest_of_a_large_table_learns_from_all_rows_merged(spark):
+    rows, weekend = alike_rows(spark, 20_000), AXIS_BY_NAME["weekend"]
+    params = tr.TrainParams(single_rows=200, max_bins=16, num_trees=20)
+    merged = tr.merge_alike(rows, weekend, 20_000, params).toPandas()
+    assert merged.weight.sum() == pytest.approx(20_000) and merged.weight.max() <= 100
+    assert len(merged) <= 200 + 2 * 3 * 16
+    assert merged.weight[merged.label == 1].sum() == pytest.approx(rows.where("label = 1").count())
+    forest = tr.fit_forest(rows, weekend, params)
+    scored = tr.probability_of_one(forest, rows.withColumn("vec", array_to_vector("features")))
+    assert scored.where((F.col("p") > 0.5).cast("int") == F.col("label")).count() > 0.95 * 20_000
