@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,3 +55,11 @@ def test_suggestions_beat_the_most_used_stations(spark, sf001):
     offered = before.select("member_no").distinct().crossJoin(popular).join(before, ["member_no", "reg_no"], "anti")
     first = offered.withColumn("place", F.row_number().over(Window.partitionBy("member_no").orderBy(F.desc("count"), "reg_no"))).where("place <= 5")
     assert started >= 1.5 * first.join(after, ["member_no", "reg_no"]).count() > 0
+
+
+def test_related_stations_reach_their_member_in_one_shuffle(spark, capsys):
+    facts = spark.createDataFrame([("m1", "A"), ("m1", "B"), ("m2", "A")], FACTS)
+    suggest_stations(facts).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(member_no#" in plan
+    assert not re.search(r"hashpartitioning\(member_no#\d+, reg_no#", plan)
