@@ -2,9 +2,11 @@
 
 The document by n-gram matrix is cut into column blocks. Two sets that are similar
 enough differ in fewer n-grams than there are blocks, so they agree wholly in one:
-documents with an equal column block become candidates. Each family of candidates
-is then a row block, whose sparse product with itself accumulates overlap counts;
-pairs below the bound that their sizes set are dropped. No step is approximate.
+documents with an equal column block meet. Unrelated texts with a common passage meet
+too, more of them in larger tables, so short sketches of the sets first tell which of
+them can be similar at all. Each family of these candidates is then a row block, whose
+sparse product with itself accumulates overlap counts; pairs below the bound that their
+sizes set are dropped. No step is approximate.
 """
 
 from __future__ import annotations
@@ -108,30 +110,54 @@ def _column_blocks(sets: list[np.ndarray], classes: np.ndarray, tables: tuple, t
     return code[kept], owner[kept]
 
 
-FOUND = "kind string, id long, other long"
-_DEALT = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("codes", pa.binary()), ("ids", pa.binary())])
+#: Least bits of a sketch.
+SKETCH_BITS = 256
+
+
+def _sketch(grams: np.ndarray) -> bytes:
+    """One bit for each of two to four times as many buckets as n-grams: whether an odd number fell into it.
+
+    An n-gram that only one of two sets has changes one bit, so the sketches differ in no
+    more bits than the sets in n-grams.
+    """
+    bits = max(SKETCH_BITS, 1 << (2 * len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch that the same set has with ``size`` bytes, in 64-bit words."""
+    bits = np.frombuffer(sketch, np.uint64)
+    while len(bits) * 8 > size:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+FOUND = "kind string, id long, other long, sketch binary"
+_DEALT = pa.schema([("bucket", pa.int32()), ("kind", pa.string()), ("codes", pa.binary()), ("ids", pa.binary()), ("sketches", pa.list_(pa.binary()))])
 
 
 def _deal(batches: Iterator[pa.RecordBatch], n: int, threshold: float, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Sizes, equal texts and column-block codes of a task's documents, packed by bucket.
+    """Sizes, sketches, equal texts and column-block codes of a task's documents, packed by bucket.
 
-    Of equal sets in a task only the first sends its codes; the others link to it.
+    Of equal sets in a task only the first sends its sketch and codes; the others link to it.
     """
     shingler, tables, first = Shingler(n), _size_classes(threshold), {}
     turn = 0
     for block, texts in byte_blocks(batches):
         sets = [shingler(t) for t in texts]
         ids = np.array(block.column(0).to_pylist(), object)
-        rows = [("size", np.array([len(s) for s, i in zip(sets, ids) if i is not None], np.int64), np.array([i for i in ids if i is not None], np.int64))]
         same, fresh = [], []
         for k, s in enumerate(sets):
             if len(s) and ids[k] is not None:
                 head = first.setdefault(xxhash.xxh3_128_digest(s.tobytes()), ids[k])
                 (fresh.append(k) if head is ids[k] else same.append((ids[k], head)))
+        named = [k for k, i in enumerate(ids) if i is not None]
+        sketches = {k: _sketch(sets[k]) for k in fresh}
+        rows = [("size", np.array([len(sets[k]) for k in named], np.int64), ids[named].astype(np.int64), [sketches.get(k) for k in named])]
         if same:
             pairs = np.array(same, np.int64)
-            rows.append(("same", pairs[:, 1], pairs[:, 0]))
-        out = [(turn % buckets, kind, other.tobytes(), who.tobytes()) for kind, other, who in rows]
+            rows.append(("same", pairs[:, 1], pairs[:, 0], None))
+        out = [(turn % buckets, kind, other.tobytes(), who.tobytes(), bits) for kind, other, who, bits in rows]
         turn += 1
         if fresh:
             own = [sets[k] for k in fresh]
@@ -147,31 +173,61 @@ def _deal(batches: Iterator[pa.RecordBatch], n: int, threshold: float, buckets:
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
             codes, who = codes[order], who[order]
-            out += [(b, "code", codes[i:j].tobytes(), who[i:j].tobytes()) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
+            out += [(b, "code", codes[i:j].tobytes(), who[i:j].tobytes(), None) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _DEALT.types)], schema=_DEALT)
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Documents of one bucket with equal codes, each with the smallest of them."""
+    """Documents of one bucket with equal codes, each with a number for all that have the code.
+
+    Codes of the same documents give the same number, so these are compared once.
+    """
     parts: dict[str, list] = {"size": [], "same": [], "code": []}
-    for kind, codes, ids in zip(*(table[c].to_pylist() for c in ("kind", "codes", "ids"))):
-        parts[kind].append((np.frombuffer(codes, np.uint64 if kind == "code" else np.int64), np.frombuffer(ids, np.int64)))
+    for kind, codes, ids, sketches in zip(*(table[c].to_pylist() for c in ("kind", "codes", "ids", "sketches"))):
+        ids = np.frombuffer(ids, np.int64)
+        parts[kind].append((np.frombuffer(codes, np.uint64 if kind == "code" else np.int64), ids, sketches or [None] * (0 if kind == "code" else len(ids))))
     out = []
     for kind, found in parts.items():
         if not found:
             continue
-        other, ids = (np.concatenate(x) for x in zip(*found))
+        other, ids = (np.concatenate(x) for x in list(zip(*found))[:2])
+        sketches = [s for _, _, some in found for s in some]
         if kind == "code":
             order = np.lexsort((ids, other))
             codes, ids = other[order], ids[order]
+            new = np.r_[True, (codes[1:] != codes[:-1]) | (ids[1:] != ids[:-1])][:len(ids)]
+            codes, ids = codes[new], ids[new]
             start = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-            head = np.repeat(ids[start], np.diff(np.r_[start, len(codes)]))
-            pairs = np.unique(np.stack([ids, head], axis=1)[ids != head], axis=0)
-            ids, other = pairs[:, 0], pairs[:, 1]
-        out.append(pa.table({"kind": pa.array([kind] * len(ids), pa.string()), "id": ids, "other": other}))
+            times = np.diff(np.r_[start, len(codes)])
+            met = np.repeat(np.add.reduceat(_mix((ids.astype(np.uint64) + MIX_B) * MIX_A), start), times).view(np.int64)
+            pairs = np.unique(np.stack([ids, met], axis=1)[np.repeat(times, times) > 1], axis=0)
+            ids, other, sketches = pairs[:, 0], pairs[:, 1], [None] * len(pairs)
+        out.append(pa.table({"kind": pa.array([kind] * len(ids), pa.string()), "id": ids, "other": other, "sketch": pa.array(sketches, pa.binary())}))
     return pa.concat_tables(out)
 
 
+def _alike(block: pa.Table, threshold: float) -> pa.RecordBatch | None:
+    """Documents that met and whose sketches allow a link, each with the first one that they reach."""
+    ids, sizes, sketches = block["id"].to_numpy(), block["size"].to_numpy(), block["sketch"].to_pylist()
+    width = min(map(len, sketches))
+    words = np.stack([_folded(s, width) for s in sketches], axis=1)
+    percent = round(threshold * 100)
+
+    def near(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        differ = np.zeros((len(rows), len(ids)), np.int64)
+        for word in words:
+            differ += np.bitwise_count(word[rows, None] ^ word)
+        a, b = np.nonzero((100 + percent) * differ <= (100 - percent) * (sizes[rows, None] + sizes))
+        return rows[a], b
+
+    # Near copies of the first document need no comparison with each other.
+    a, b = near(np.arange(1))
+    c, d = near(np.setdiff1d(np.arange(len(ids)), b))
+    root = ids[local_roots(len(ids), np.r_[a, c], np.r_[b, d])]
+    linked = root != ids
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(root[linked])], ["id", "other"]) if linked.any() else None
+
+
 def _with_sets(block: pa.Table, shingler: Shingler) -> pa.Table:
     """A row block with the n-grams of its texts, which take more room than the texts themselves."""
     return pa.table({"id": block["id"], "grams": pa.array([shingler(t or b"").tobytes() for t in block["text_bytes"].to_pylist()], pa.binary())})
@@ -218,10 +274,13 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id: str
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text_bytes"))
-    dealt = rows.mapInArrow(lambda it: _deal(it, n, threshold, buckets), "bucket int, kind string, codes binary, ids binary")
+    dealt = rows.mapInArrow(lambda it: _deal(it, n, threshold, buckets), "bucket int, kind string, codes binary, ids binary, sketches array<binary>")
     found = stored(dealt.groupBy("bucket").applyInArrow(_meet, FOUND))
 
-    maybe = found.where("kind = 'code'").select("id", "other").distinct()
+    met = found.where("kind = 'code'").select("id", F.col("other").alias("met")).distinct()
+    sketches = found.where("sketch IS NOT NULL").select("id", F.col("other").alias("size"), "sketch")
+    compared = blocks(met.join(sketches, "id"), ["met"], BLOCK_ROWS, met)
+    maybe = compared.mapInArrow(lambda it: per_block(it, ["met", "part_a", "part_b"], lambda block: _alike(block, threshold)), "id long, other long")
     families = components(maybe).withColumnRenamed("root", "family")
     # Most texts have no candidate, so they are left out before the texts are shuffled.
     candidates = with_ids_of(rows, families.select(F.col("node").alias("id")))

@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from stationseg.llm import bpe, lattice_lm, piece_counts, ppm_language, pseudonyms, shingle_join
+from stationseg.llm import bpe, lattice_lm, links, piece_counts, ppm_language, pseudonyms, shingle_join
 from stationseg.llm.queries import tokenizer_path
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -190,6 +190,15 @@ def test_similar_groups_match_all_pairs(spark, n, threshold):
     assert sorted(map(tuple, got)) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
 
 
+def test_a_common_passage_makes_no_candidates(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [passage + "".join(f" w{k}x{i}" for i in range(90)) for k in range(40)]
+    compared = []
+    monkeypatch.setattr(shingle_join, "components", lambda edges: compared.append(edges.count()) or links.components(edges))
+    got = shingle_join.similar_groups(rows(spark, [*texts, texts[7] + " more"]), n=5, threshold=0.8).collect()
+    assert compared[0] == 1 and [r.component_id for r in sorted(got)] == [*range(40), 7]
+
+
 def test_similar_groups_link_sets_of_very_different_sizes(spark):
     words = [f"w{i}" for i in range(3000)]
     texts = [" ".join(words[at:at + n]) for at, sizes in ((0, (100, 150)), (500, (100, 199)), (1000, (100, 201)), (2000, (9, 14))) for n in sizes]
