@@ -199,8 +199,9 @@ def _meet(table: pa.Table) -> pa.Table:
             codes, ids = codes[new], ids[new]
             start = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
             times = np.diff(np.r_[start, len(codes)])
-            met = np.repeat(np.add.reduceat(_mix((ids.astype(np.uint64) + MIX_B) * MIX_A), start), times).view(np.int64)
-            pairs = np.unique(np.stack([ids, met], axis=1)[np.repeat(times, times) > 1], axis=0)
+            ids, times = ids[np.repeat(times > 1, times)], times[times > 1]
+            met = np.repeat(np.add.reduceat(_mix((ids.astype(np.uint64) + MIX_B) * MIX_A), np.cumsum(times) - times), times).view(np.int64)
+            pairs = np.unique(np.stack([ids, met], axis=1), axis=0)
             ids, other, sketches = pairs[:, 0], pairs[:, 1], [None] * len(pairs)
         out.append(pa.table({"kind": pa.array([kind] * len(ids), pa.string()), "id": ids, "other": other, "sketch": pa.array(sketches, pa.binary())}))
     return pa.concat_tables(out)
