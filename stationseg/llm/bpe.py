@@ -67,9 +67,12 @@ FROM steps JOIN (SELECT w, max(step) AS step FROM steps GROUP BY w) USING (w, st
 ORDER BY w, pos
 """
 
+#: Sorting all rows once costs less than sorting those of each document in its aggregate.
+#: One thread adds them up in the order in which they come.
 DECODE_SQL = """
-SELECT doc, array_to_string(list(piece ORDER BY pos), '') AS body
-FROM token_rows JOIN vocabulary USING (tok) GROUP BY doc ORDER BY doc
+SELECT doc, string_agg(piece, '') AS body
+FROM (SELECT doc, piece FROM token_rows JOIN vocabulary USING (tok) ORDER BY pos)
+GROUP BY doc ORDER BY doc
 """
 
 

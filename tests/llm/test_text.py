@@ -35,6 +35,14 @@ def test_bpe_matches_the_library_and_decodes(spark):
     assert bpe.encode(rows(spark, []), ranks, ["doc_id"]).count() == 0
 
 
+def test_decoding_keeps_the_order_of_many_short_texts_and_one_very_long():
+    decoder = bpe.Decoder({bytes([i]): i for i in range(256)})
+    for lengths in ([i % 4 for i in range(100_000)], [4_000_000]):
+        ends = np.cumsum([0, *lengths])
+        raw = (np.arange(ends[-1]) * 7919 % 251).astype(np.uint8)
+        assert decoder.decode(raw.astype(np.int32), ends) == [raw[i:j].tobytes() for i, j in zip(ends, ends[1:])]
+
+
 def test_token_counts_match_the_library(spark):
     path = tokenizer_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
