@@ -6,8 +6,8 @@ every arc how many windows pass it. They are cut by ranges of the phrases' prefi
 and the parts of each range are united, which sums their weights. Phrases are then
 composed with the transducers that hold their parts, to look up how often those occur.
 
-Most words and word pairs are rare. A first pass counts them in a fixed number of
-buckets; a window ends before a word or a pair whose whole bucket is rare, as no
+Most words, word pairs and triples are rare. A first pass counts them in a fixed number
+of buckets; a window ends before a word, pair or triple whose whole bucket is rare, as no
 phrase across it can be frequent. This leaves work out, but no frequent phrase.
 """
 
@@ -27,7 +27,7 @@ from stationseg.llm.arrow import byte_blocks
 from stationseg.llm.links import stored
 
 LONGEST = 4
-#: Buckets of the first pass: 2 to this power, which makes a filter of 8 MiB.
+#: Buckets of the first pass: 2 to this power for words and pairs, and as many for triples, which makes a filter of 16 MiB.
 BUCKET_BITS = 26
 PART_BITS = 20
 #: Words of the corpus for each range of prefixes.
@@ -89,46 +89,53 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
         yield from groups.items()
 
 
-def _bucket(codes: np.ndarray) -> np.ndarray:
-    return (codes * _B >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def _bucket(codes: np.ndarray, kind: int = 0) -> np.ndarray:
+    """The buckets of words and pairs (kind 0), or of triples (1), which have their own."""
+    return (codes * _B >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) + (kind << BUCKET_BITS)
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts, up to 255, of the words and word pairs in each bucket, by parts of the buckets.
+    """A task's counts, up to 255, of the words, pairs and triples in each bucket, by parts of the buckets.
 
     Part -1 has the number of words of each language.
     """
-    coder, counts, words = Coder(), np.zeros(1 << BUCKET_BITS, np.uint8), Counter()
+    coder, counts, words = Coder(), np.zeros(2 << BUCKET_BITS, np.uint8), Counter()
     for lang, texts in _by_language(batches):
         x = coder(lang, texts)
         pair = (x[1:] != 0) & (x[:-1] != 0)
         words[lang] += int((x != 0).sum())
-        buckets, times = np.unique(_bucket(np.concatenate([x[x != 0], _joined(x[:-1][pair], x[1:][pair])])), return_counts=True)
-        counts[buckets] = np.minimum(counts[buckets] + times, 255)
-    used = np.flatnonzero(counts)
-    bounds = np.searchsorted(used, np.arange(0, len(counts) + 1, 1 << PART_BITS))
-    parts = [(p, _pack_part(used[i:j], counts[used[i:j]]), None, 0) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
+        code = _joined(x[:-1], x[1:])
+        triple = pair[:-1] & pair[1:]
+        for codes, kind in ((np.concatenate([x[x != 0], code[pair]]), 0), (_joined(code[:-1][triple], x[2:][triple]), 1)):
+            buckets, times = np.unique(_bucket(codes, kind), return_counts=True)
+            counts[buckets] = np.minimum(counts[buckets] + times, 255)
+    parts = [(p, _pack_part(part), None, 0) for p, part in enumerate(counts.reshape(-1, 1 << PART_BITS)) if part.any()]
     parts += [(-1, None, lang, n) for lang, n in words.items()]
     if parts:
         types = (pa.int32(), pa.binary(), pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), types)], ["part", "counts", "lang", "n"])
 
 
-def _pack_part(buckets: np.ndarray, counts: np.ndarray) -> bytes:
-    """Low 16 bits of each bucket and its count, after the number of buckets for each higher value."""
-    high = np.bincount(buckets % (1 << PART_BITS) >> 16, minlength=1 << PART_BITS - 16).astype(np.uint32)
-    return high.tobytes() + (buckets & 0xFFFF).astype(np.uint16).tobytes() + counts.tobytes()
+def _pack_part(counts: np.ndarray) -> bytes:
+    """The used buckets of a part as gaps, whose high bytes stand together, and their counts; compressed after their number."""
+    used = np.flatnonzero(counts)
+    gaps = np.diff(used, prepend=0).astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+    return np.uint32(len(used)).tobytes() + pa.compress(gaps.tobytes() + counts[used].tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_part(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The used buckets of a part and their counts."""
+    n = int(np.frombuffer(packed, np.uint32, 1)[0])
+    planes = np.frombuffer(pa.decompress(packed[4:], 5 * n, "zstd"), np.uint8).reshape(5, n)
+    return np.cumsum(np.ascontiguousarray(planes[:4].T).view(np.uint32).ravel(), dtype=np.int64), planes[4]
 
 
 def _frequent_buckets(table: pa.Table, least: int) -> pa.Table:
-    """One bit for each bucket of a part: whether at least ``least`` words and pairs fell into it."""
+    """One bit for each bucket of a part: whether at least ``least`` words, pairs or triples fell into it."""
     total = np.zeros(1 << PART_BITS, np.int64)
-    spans = 1 << PART_BITS - 16
     for packed in table["counts"].to_pylist():
-        high = np.frombuffer(packed, np.uint32, spans)
-        n = int(high.sum())
-        low = np.frombuffer(packed, np.uint16, n, 4 * spans)
-        total[(np.repeat(np.arange(spans), high) << 16) + low] += np.frombuffer(packed, np.uint8, n, 4 * spans + 2 * n)
+        used, counts = _unpack_part(packed)
+        total[used] += counts
     return pa.table({"part": table["part"].slice(0, 1), "bits": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
 
@@ -238,8 +245,8 @@ def _shards(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranges: int) ->
     """Each block's transducers by prefix range, and the spelling of its frequent words (head 0)."""
     coder, told = Coder(), set()
 
-    def frequent(codes: np.ndarray) -> np.ndarray:
-        bucket = _bucket(codes)
+    def frequent(codes: np.ndarray, kind: int = 0) -> np.ndarray:
+        bucket = _bucket(codes, kind)
         return bits[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 == 1
 
     for lang, texts in _by_language(batches):
@@ -257,9 +264,13 @@ def _shards(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranges: int) ->
         _, one, times = np.unique(code, return_index=True, return_counts=True)
         found.append((np.stack([x[at[one]], x[at[one] + 1], *[np.zeros(len(one), np.uint64)] * 2], axis=1), times))
         three = pair[at + 1]
-        at, code = at[three], code[three]
-        fourth = np.where(pair[at + 2], x[at + 3], np.uint64(0))
-        _, one, times = np.unique(_joined(_joined(code, x[at + 2]), fourth), return_index=True, return_counts=True)
+        at, code = at[three], _joined(code[three], x[at[three] + 2])
+        often = frequent(code, 1)
+        at, code = at[often], code[often]
+        triple = np.zeros(len(x), bool)
+        triple[at] = True
+        fourth = np.where(triple[at + 1], x[at + 3], np.uint64(0))
+        _, one, times = np.unique(_joined(code, fourth), return_index=True, return_counts=True)
         found.append((np.stack([x[at[one]], x[at[one] + 1], x[at[one] + 2], fourth[one]], axis=1), times))
         for windows, times in found:
             if len(windows):
@@ -345,7 +356,7 @@ def mine(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 3
     buckets = stored(rows.mapInArrow(_bucket_counts, "part int, counts binary, lang string, n long"))
     ranges = (buckets.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS + 1
     often = buckets.where("part >= 0").select("part", "counts").groupBy("part").applyInArrow(lambda t: _frequent_buckets(t, least), "part int, bits binary")
-    bits = np.zeros(1 << BUCKET_BITS - 3, np.uint8)  # of a fixed size, whatever the table's
+    bits = np.zeros(2 << BUCKET_BITS - 3, np.uint8)  # of a fixed size, whatever the table's
     for r in often.collect():
         bits[r.part << PART_BITS - 3:r.part + 1 << PART_BITS - 3] = np.frombuffer(r.bits, np.uint8)
     filter_bits = context.broadcast(bits)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationseg.llm import collocations, fill_middle, quality_rules
@@ -59,6 +60,21 @@ def test_phrases_match_plain_counts(spark, monkeypatch, ranges):
     assert collocations.mine(rows.where("n = 2")).count() == 0
 
 
+def test_windows_end_before_rare_triples():
+    """Made-up texts whose pairs repeat about 50 times and whose triples hardly ever do, but for one."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("abcdefghijklmnopqrst", k=200)) for _ in range(100)] + ["a b c"] * 40
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array([t.encode() for t in texts], pa.binary())], ["lang", "text_bytes"])
+    counted = [r for b in collocations._bucket_counts(iter([batch])) for r in b.to_pylist() if r["part"] >= 0]
+    bits = np.zeros(2 << collocations.BUCKET_BITS - 3, np.uint8)
+    for r in counted:
+        part = collocations._frequent_buckets(pa.Table.from_pylist([r]), 30)["bits"][0].as_py()
+        bits[r["part"] * len(part):][:len(part)] = np.frombuffer(part, np.uint8)
+    rows = [r for b in collocations._shards(iter([batch]), bits, 1) for r in b.to_pylist()]
+    sent = {r["head"]: collocations.Transducer.loads(r["data"]) for r in rows if r["head"]}
+    assert len(sent[2].words[1]) > 300 and len(sent[3].words[2]) == 1 and sent[3].weights[2][0] >= 40
+
+
 def test_transducers_add_up_and_compose():
     draw = np.random.default_rng(2)
     parts = [draw.integers(1, 4, (50, 4)).astype(np.uint64) for _ in range(3)]
